@@ -43,7 +43,7 @@ def typed_column(src: Column, src_type, col: ColumnSpec, table: str) -> Column:
         if isinstance(src_type, TimestampNTZType):
             return src
         if isinstance(src_type, StringType):
-            conv = F.try_to_timestamp(F.trim(src)).cast("timestamp_ntz")
+            conv = F.trim(src).try_cast("timestamp_ntz")
         else:
             conv = src.try_cast("timestamp_ntz")
     elif col.dtype == "string":

@@ -260,11 +260,11 @@ def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05)
     )
     uf = F.when(F.col("foreign_currency") == "USD", F.lit(1.0)).otherwise(F.col("_uf"))
     ub = F.when(F.col("bu_currency") == "USD", F.lit(1.0)).otherwise(F.col("_ub"))
-    implied = uf / ub
+    implied = F.try_divide(uf, ub)
     dev = F.abs(F.col("bu_rate").cast("double") / F.col("implied_rate") - 1.0)
     return (
         x.withColumn("implied_rate", implied)
-        .where(F.col("implied_rate").isNotNull())
+        .where(F.col("implied_rate").isNotNull() & (F.col("implied_rate") != 0))
         .withColumn("deviation", dev)
         .where(F.col("deviation") > tolerance)
         .select("transaction_nsid", "transaction_line_nsid", "foreign_currency", "bu_currency",

@@ -102,7 +102,11 @@ class Warehouse:
         return max(gens, default=0)
 
     def _write_empty(self, path: str, ddl: str) -> None:
-        self.spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(path)
+        """An empty table folder: the catalog holds the schema, so no files are needed."""
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            raise FileExistsError(path)
+        fs.mkdirs(p)
 
     def _audit_path(self, name: str, gen: int | None = None) -> str:
         folder = f"{self.root}/audit/{name}"

@@ -34,10 +34,11 @@ def list_files(spark: SparkSession, folder: str, extension: str = "parquet") ->
     suffix = "." + extension.lower()
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
-        if not st.isFile() or name.startswith((".", "_")):
+        if name.startswith((".", "_")) or not name.lower().endswith(suffix):
             continue
-        if name.lower().endswith(suffix):
-            out.append((name, st.getPath().toString()))
+        # A file of the format, or a dataset folder a Spark job wrote under that name;
+        # other subfolders are not searched.
+        out.append((name, st.getPath().toString()))
     return sorted(out)
 
 
