@@ -25,8 +25,8 @@ def test_line_upsert_batches_in_any_order(spark, data_dir, tmp_dir):
     src = f"{data_dir}/sf0.001"
     lines = spark.read.parquet(f"{src}/erp_transactionline.parquet")
     mod = F.col("transaction_line_last_modified_date")
-    cut = lines.agg(F.percentile_approx(mod.cast("double"), 0.5)).first()[0]
-    newer, older = lines.where(mod.cast("double") > cut), lines.where(mod.cast("double") <= cut)
+    cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    newer, older = lines.where(mod > cut), lines.where(mod <= cut)
     feed = f"{tmp_dir}/feed"
     # Newer versions land first; older ones arrive after a stop and restart.
     _land_part(spark, newer, f"{feed}/erp_transactionline-1.parquet")
