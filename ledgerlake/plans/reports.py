@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_end, month_start
-from ledgerlake.operators import access, approx, fx, history, masterdata, profiling, quality, sales
+from ledgerlake.operators import access, approx, fx, history, masterdata, models, profiling, quality, sales
 from ledgerlake.operators.current import apply_deletions as _apply_deletions
 from ledgerlake.operators.current import merge_latest
 from ledgerlake.operators.graph import connected_components
@@ -473,3 +473,61 @@ def audit_sample_lines(spark: SparkSession, folder: str, seed: int = 17) -> Data
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose unit price is over 100x or under 1/100 of the item's median."""
     return approx.unit_price_outliers(frames.current_lines(spark, folder))
+
+
+# ----------------------------------------------------------------- models
+
+FORECAST_HORIZON = 6
+ANOMALY_HISTORY_GAP_DAYS = 90
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """USD sales forecast per subsidiary for the months after the history.
+
+    A least-squares trend plus a month-of-year index per subsidiary, fitted
+    on monthly sales; each forecast row carries the subsidiary's code and
+    the latest reforecast budget of that code and month, for comparison.
+    """
+    monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull())
+    fc = models.forecast(monthly, "bu_nsid", "sales_usd", horizon)
+    codes = _stg(spark, folder, SUBSIDIARY).where(F.col("bu_nsid").isNotNull()).groupBy("bu_nsid").agg(
+        F.min("bu_code").alias("bu_code")
+    )
+    budget = _stg(spark, folder, SALES_BUDGET).where(
+        F.lower("budget_version").startswith("reforecast") & F.col("bu_code").isNotNull()
+        & F.col("budget_date").isNotNull()
+    )
+    rates = sales.usd_rate_table(_stg(spark, folder, FX_AVG_RATE)).withColumnRenamed("currency", "bu_currency")
+    rate = F.when(F.col("bu_currency") == "USD", F.lit(1)).otherwise(F.col("usd_rate"))
+    b = (
+        budget.withColumn("rate_date", month_end("budget_date"))
+        .join(rates, ["bu_currency", "rate_date"], "left")
+        .select("bu_code", month_start("budget_date").alias("month"), "budget_version",
+                F.round(F.col("sales_amount_bu_currency") * rate, 2).alias("usd"))
+    )
+    latest = b.groupBy("bu_code", "month").agg(
+        F.max_by(F.col("budget_version"), F.col("budget_version")).alias("budget_version")
+    )
+    reforecast = b.join(latest, ["bu_code", "month", "budget_version"]).groupBy("bu_code", "month").agg(
+        F.sum("usd").cast("decimal(28,2)").alias("code_reforecast_usd"),
+        F.first("budget_version").alias("reforecast_version"),
+    )
+    return (
+        fc.join(F.broadcast(codes), "bu_nsid", "left")
+        .join(reforecast, ["bu_code", "month"], "left")
+        .select("bu_nsid", "bu_code", "month", "forecast_usd", "history_months", "trend_per_month",
+                "reforecast_version", "code_reforecast_usd")
+    )
+
+
+def amount_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions scored for unusual amount, line count, service mix and modification delay.
+
+    The model (medians and deviations per type and currency) is trained on
+    transactions dated more than 90 days before the latest transaction date.
+    """
+    headers = frames.current_transactions(spark, folder).where(F.col("transaction_date").isNotNull())
+    last = headers.agg(F.max("transaction_date")).first()[0]
+    cutoff = last - dt.timedelta(days=ANOMALY_HISTORY_GAP_DAYS)
+    feats = models.transaction_features(headers, frames.current_lines(spark, folder), _stg(spark, folder, ITEM))
+    return models.anomaly_scores(feats, cutoff)

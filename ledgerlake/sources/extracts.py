@@ -37,6 +37,8 @@ def read_extract(
             .option("mode", "FAILFAST")
             .option("multiLine", multiline)
             .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     return spark.read.parquet(path)
