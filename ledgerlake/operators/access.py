@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_text
+from ledgerlake.operators.joins import bounded_broadcast, fits
 
 
 def _grant_list(col: str) -> tuple[Column, Column]:
@@ -38,6 +39,27 @@ def grants(user_rls: DataFrame) -> DataFrame:
     )
 
 
+MAX_BROADCAST_GRANTS = 100_000
+
+
+def _match(combos: DataFrame, g: DataFrame, cond: Column) -> DataFrame:
+    """Combinations matched to grants.
+
+    The grant table is a small configuration table: when its size check
+    passes it is broadcast and each combination is tested against every
+    grant.  Otherwise grants naming specific business-unit codes are matched
+    by an equi-join on the code, and only the wildcard-code grants are
+    tested against every combination.
+    """
+    if fits(g, MAX_BROADCAST_GRANTS):
+        return combos.join(F.broadcast(g), cond, "inner")
+    specific = g.where(~F.col("bu_wild")).withColumn("_code", F.explode("bu_list"))
+    by_code = combos.withColumn("_code", F.explode("bu_codes")).join(specific, "_code").where(cond).drop("_code")
+    wild = g.where(F.col("bu_wild"))
+    rest = combos.join(bounded_broadcast(wild, MAX_BROADCAST_GRANTS), cond, "inner")
+    return by_code.unionByName(rest)
+
+
 def visible_sales(
     sales: DataFrame,
     stg_subsidiary: DataFrame,
@@ -57,7 +79,7 @@ def visible_sales(
         F.count(F.lit(1)).alias("lines"), F.sum("amount_usd").alias("usd")
     )
     combos = (
-        combos.join(F.broadcast(codes), "bu_nsid", "left")
+        combos.join(bounded_broadcast(codes), "bu_nsid", "left")
         .join(names, "customer_nsid", "left")
         .join(types, "item_nsid", "left")
         .withColumn("combo", F.struct("bu_nsid", "customer_nsid", "item_nsid"))
@@ -72,8 +94,7 @@ def visible_sales(
         & (F.col("cust_wild") | overlaps("cust_list", "cust_names"))
         & (F.col("item_wild") | overlaps("item_list", "item_types"))
     )
-    # The grant table is one row per access grant: a bounded broadcast side.
-    matched = combos.join(F.broadcast(g), cond, "inner").select("user_email", "combo", "lines", "usd")
+    matched = _match(combos, g, cond).select("user_email", "combo", "lines", "usd")
     per_user = (
         matched.dropDuplicates(["user_email", "combo"])
         .groupBy("user_email")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_start
+from ledgerlake.operators.joins import bounded_broadcast
 
 LINE_KEY = ("transaction_nsid", "transaction_line_nsid")
 
@@ -41,12 +42,13 @@ def heavy_hitters(current_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Items on at least ``share`` of lines.
 
     Per-item counts are a partial aggregate (combined map-side), one row per
-    item, and the line total is one scalar brought to the driver.  The
+    item, cached; the line total is summed from them and is the one scalar
+    brought to the driver, so the current lines are computed once.  The
     counts reported are exact, which is within any error bound.
     """
     lines = current_lines.where(F.col("item_nsid").isNotNull())
-    total = lines.count()
-    per_item = lines.groupBy("item_nsid").agg(F.count(F.lit(1)).cast("bigint").alias("approx_lines"))
+    per_item = lines.groupBy("item_nsid").agg(F.count(F.lit(1)).cast("bigint").alias("approx_lines")).cache()
+    total = per_item.agg(F.coalesce(F.sum("approx_lines"), F.lit(0))).first()[0]
     return per_item.where(F.col("approx_lines") >= F.lit(share * total))
 
 
@@ -71,18 +73,55 @@ def stratified_sample(
         F.min(F.struct("__v", *key)).alias("__pick"),
     )
     fallback = per.where(~F.col("__any")).select(*[F.col(f"__pick.{k}").alias(k) for k in key])
-    picked = drawn.join(F.broadcast(fallback), key, "left_semi")
+    picked = drawn.join(bounded_broadcast(fallback), key, "left_semi")
     sampled = drawn.where(F.col("__u") < fraction)
     return sampled.unionByName(picked).drop("__u", "__v")
 
 
+def lower_medians(values: DataFrame, group: list[str], value: str, min_count: int = 1,
+                  accuracy: int = 100000) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest value) per group, skew-proof.
+
+    A mergeable quantile sketch (partial aggregation, so a hot group never
+    sits in one task) brackets the median between two values whose ranks
+    provably straddle ceil(n/2).  Only the rows inside the bracket, about
+    12/accuracy of a group, are ranked exactly, after equal values collapse
+    to counts.  A group whose bracket check fails falls back to ranking all
+    of its distinct values.
+    """
+    d = 6.0 / accuracy
+    stats = values.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b"),
+    ).where(F.col("_n") >= min_count).select(
+        *group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+        F.ceil(F.col("_n") / 2).alias("_k"),
+    )
+    tagged = values.join(stats, group)
+    counts = tagged.groupBy(*group).agg(
+        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
+        F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_inside"),
+    )
+    checked = stats.join(counts, group).withColumn(
+        "_ok", (F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_inside") >= F.col("_k"))
+    )
+    lo = F.when(F.col("_ok"), F.col("_lo"))
+    hi = F.when(F.col("_ok"), F.col("_hi"))
+    base = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
+    window_rows = tagged.drop("_n", "_lo", "_hi", "_k").join(
+        checked.select(*group, "_k", lo.alias("_wlo"), hi.alias("_whi"), base.alias("_base")), group
+    ).where(F.col("_wlo").isNull() | ((F.col(value) >= F.col("_wlo")) & (F.col(value) <= F.col("_whi"))))
+    distinct = window_rows.groupBy(*group, value, "_k", "_base").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = distinct.withColumn("_cum", F.col("_base") + F.sum("_c").over(running))
+    return ranked.where(F.col("_cum") >= F.col("_k")).groupBy(*group).agg(F.min(value).alias("median"))
+
+
 def unit_price_outliers(current_lines: DataFrame, min_lines: int = 5, factor: float = 100.0) -> DataFrame:
     """Lines priced over ``factor`` x or under 1/``factor`` of the item's lower median.
 
-    The lower median (the ceil(n/2)-th smallest unit price) is found exactly
-    from per-price counts: equal prices collapse map-side, and a running sum
-    over each group's distinct prices locates the median without sorting
-    raw lines.
+    Unit price = amount / quantity per line; the median per (item, currency)
+    is exact (see ``lower_medians``) for groups of at least ``min_lines``.
     """
     lines = current_lines.where(
         F.col("item_nsid").isNotNull()
@@ -96,15 +135,11 @@ def unit_price_outliers(current_lines: DataFrame, min_lines: int = 5, factor: fl
         F.col("foreign_currency").alias("currency"),
         (F.col("foreign_amount").cast("double") / F.col("quantity").cast("double")).alias("unit_price"),
     )
+    lines = lines.persist()  # read three times: sketch, bracket counts, candidates
     grp = ["item_nsid", "currency"]
-    prices = lines.groupBy(*grp, "unit_price").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*grp).orderBy("unit_price").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*grp)
-    ranked = prices.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)})
     medians = (
-        ranked.where((F.col("_n") >= min_lines) & (F.col("_cum") >= F.ceil(F.col("_n") / 2)))
-        .groupBy(*grp)
-        .agg(F.min("unit_price").alias("median_price"))
+        lower_medians(lines.select(*grp, "unit_price"), grp, "unit_price", min_lines)
+        .withColumnRenamed("median", "median_price")
         .where(F.col("median_price") > 0)
     )
     out = lines.join(medians, grp).withColumn("ratio", F.col("unit_price") / F.col("median_price"))

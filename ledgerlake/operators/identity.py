@@ -34,12 +34,19 @@ def with_row_position(df: DataFrame) -> DataFrame:
         return df
 
 
-def _offsets_case(key_col: str, offsets: dict) -> F.Column:
-    expr = None
-    for k, off in offsets.items():
-        cond = F.col(key_col) == F.lit(k)
-        expr = F.when(cond, F.lit(off)) if expr is None else expr.when(cond, F.lit(off))
-    return expr if expr is not None else F.lit(0)
+def _with_offsets(df: DataFrame, key_col: str, counts: dict) -> DataFrame:
+    """Join each row to the number of rows in all earlier keys (files or partitions).
+
+    The offsets table has exactly one row per key, a size known from the
+    counts just collected, so it is broadcast.
+    """
+    offsets, acc = [], 0
+    for k in sorted(counts):
+        offsets.append((k, acc))
+        acc += counts[k]
+    key_type = df.schema[key_col].dataType.simpleString()
+    table = df.sparkSession.createDataFrame(offsets, f"{key_col} {key_type}, __ll_offset bigint")
+    return df.join(F.broadcast(table), key_col, "left")
 
 
 def with_identity(df: DataFrame, name: str, start: int = 1) -> DataFrame:
@@ -50,22 +57,16 @@ def with_identity(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """
     if _FILE in df.columns:
         counts = {r[0]: r[1] for r in df.groupBy(_FILE).count().collect()}
-        offsets, acc = {}, 0
-        for f in sorted(counts):
-            offsets[f] = acc
-            acc += counts[f]
-        ids = _offsets_case(_FILE, offsets) + F.col(_POS) + F.lit(start)
-        out = df.withColumn(name, ids.cast("bigint")).drop(_FILE, _POS)
+        joined = _with_offsets(df, _FILE, counts)
+        ids = F.col("__ll_offset") + F.col(_POS) + F.lit(start)
+        out = joined.withColumn(name, ids.cast("bigint")).drop(_FILE, _POS, "__ll_offset")
     else:
         tagged = df.withColumns(
             {"__ll_pid": F.spark_partition_id(), "__ll_mid": F.monotonically_increasing_id()}
         )
         counts = {r[0]: r[1] for r in tagged.groupBy("__ll_pid").count().collect()}
-        offsets, acc = {}, 0
-        for p in sorted(counts):
-            offsets[p] = acc
-            acc += counts[p]
+        joined = _with_offsets(tagged, "__ll_pid", counts)
         within = F.col("__ll_mid") - F.shiftleft(F.col("__ll_pid").cast("bigint"), 33)
-        ids = _offsets_case("__ll_pid", offsets) + within + F.lit(start)
-        out = tagged.withColumn(name, ids.cast("bigint")).drop("__ll_pid", "__ll_mid")
+        ids = F.col("__ll_offset") + within + F.lit(start)
+        out = joined.withColumn(name, ids.cast("bigint")).drop("__ll_pid", "__ll_mid", "__ll_offset")
     return out.select(name, *[c for c in out.columns if c != name])

@@ -1,0 +1,23 @@
+"""Broadcasting only what is proven small.
+
+``bounded_broadcast`` counts at most ``max_rows + 1`` rows of a lookup
+(a cheap job over a small table) and hints a broadcast only when the
+lookup fits; otherwise the frame is returned unhinted and Spark plans a
+shuffle join, with AQE still free to broadcast at run time from measured
+sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return F.broadcast(df) if fits(df, max_rows) else df

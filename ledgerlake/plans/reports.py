@@ -19,6 +19,7 @@ from ledgerlake.operators.current import apply_deletions as _apply_deletions
 from ledgerlake.operators.current import merge_latest
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.functions.text import name_key
+from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.plans import frames
 from ledgerlake.session import scratch_path
 from ledgerlake.specs import (
@@ -233,7 +234,7 @@ def fx_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )
     rates = fx.direct_usd_rates(_stg(spark, folder, FX_AVG_RATE)).select("currency", "rate_date")
-    return needs.join(F.broadcast(rates), ["currency", "rate_date"], "left_anti")
+    return needs.join(bounded_broadcast(rates), ["currency", "rate_date"], "left_anti")
 
 
 def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05) -> DataFrame:
@@ -254,9 +255,9 @@ def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05)
     x = (
         lines.join(hdr.select("transaction_nsid", "bu_nsid", month_end("transaction_date").alias("rate_date")),
                    "transaction_nsid")
-        .join(F.broadcast(single), "bu_nsid")
-        .join(F.broadcast(rate_of("foreign_currency", "_uf")), ["foreign_currency", "rate_date"], "left")
-        .join(F.broadcast(rate_of("bu_currency", "_ub")), ["bu_currency", "rate_date"], "left")
+        .join(bounded_broadcast(single), "bu_nsid")
+        .join(bounded_broadcast(rate_of("foreign_currency", "_uf")), ["foreign_currency", "rate_date"], "left")
+        .join(bounded_broadcast(rate_of("bu_currency", "_ub")), ["bu_currency", "rate_date"], "left")
     )
     uf = F.when(F.col("foreign_currency") == "USD", F.lit(1.0)).otherwise(F.col("_uf"))
     ub = F.when(F.col("bu_currency") == "USD", F.lit(1.0)).otherwise(F.col("_ub"))
@@ -389,7 +390,7 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     codes = _stg(spark, folder, SUBSIDIARY).where(
         F.col("bu_nsid").isNotNull() & F.col("bu_code").isNotNull()
     ).select("bu_nsid", "bu_code").distinct()
-    actual = sales.sales_by_month(_sales(spark, folder)).join(F.broadcast(codes), "bu_nsid").groupBy(
+    actual = sales.sales_by_month(_sales(spark, folder)).join(bounded_broadcast(codes), "bu_nsid").groupBy(
         "bu_code", "month"
     ).agg(F.sum("sales_usd").alias("actual_usd"))
     out = budget_m.join(actual, ["bu_code", "month"], "full")
@@ -488,7 +489,8 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORE
     on monthly sales; each forecast row carries the subsidiary's code and
     the latest reforecast budget of that code and month, for comparison.
     """
-    monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull())
+    # One row per subsidiary and month; cached because the fit reads it twice.
+    monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull()).cache()
     fc = models.forecast(monthly, "bu_nsid", "sales_usd", horizon)
     codes = _stg(spark, folder, SUBSIDIARY).where(F.col("bu_nsid").isNotNull()).groupBy("bu_nsid").agg(
         F.min("bu_code").alias("bu_code")
@@ -513,7 +515,7 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORE
         F.first("budget_version").alias("reforecast_version"),
     )
     return (
-        fc.join(F.broadcast(codes), "bu_nsid", "left")
+        fc.join(bounded_broadcast(codes), "bu_nsid", "left")
         .join(reforecast, ["bu_code", "month"], "left")
         .select("bu_nsid", "bu_code", "month", "forecast_usd", "history_months", "trend_per_month",
                 "reforecast_version", "code_reforecast_usd")

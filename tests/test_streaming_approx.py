@@ -101,3 +101,18 @@ def test_stratified_sample(spark, data_dir):
     for s, n in sizes.items():
         if n >= 1000:
             assert abs(got[s] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_lower_median_exact_with_hot_group_and_ties(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(1, float(rnd.randint(0, 50))) for _ in range(20000)]  # hot group, many ties
+    rows += [(2, rnd.random()) for _ in range(7)] + [(3, 5.0)] * 4 + [(4, 1.0), (4, 2.0)]
+    df = spark.createDataFrame(rows, "g bigint, v double")
+    got = {r.g: r.median for r in approx.lower_medians(df, ["g"], "v", accuracy=1000).collect()}
+    by = {}
+    for g, v in rows:
+        by.setdefault(g, []).append(v)
+    expected = {g: sorted(vs)[math.ceil(len(vs) / 2) - 1] for g, vs in by.items()}
+    assert got == expected
