@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerlake.plans import blocks_sql as B
 from ledgerlake.plans import reports_sql as R
 
 ORACLE_SQL: dict[str, str] = {
@@ -53,4 +54,31 @@ ORACLE_SQL: dict[str, str] = {
     "drop_all": R.DROP_ALL_SQL,
     "truncate_all": R.TRUNCATE_ALL_SQL,
     "stream_extract_ingest": R.STREAM_EXTRACT_INGEST_SQL,
+    "schema_conform": B.SCHEMA_CONFORM_SQL,
+    "identity_column": B.IDENTITY_COLUMN_SQL,
+    "date_column_select": B.DATE_COLUMN_SELECT_SQL,
+    "fx_unpivot": B.FX_UNPIVOT_SQL,
+    "strict_date_parse": B.STRICT_DATE_PARSE_SQL,
+    "lenient_numeric_cast": B.LENIENT_NUMERIC_CAST_SQL,
+    "clean_text": B.CLEAN_TEXT_SQL,
+    "clean_code": B.CLEAN_CODE_SQL,
+    "row_count": B.ROW_COUNT_SQL,
+    "null_key_count": B.NULL_KEY_COUNT_SQL,
+    "lines_missing_transactions": B.ORPHAN_COUNT_SQL[1],
+    "lines_missing_items": B.ORPHAN_COUNT_SQL[2],
+    "transactions_missing_customers": B.ORPHAN_COUNT_SQL[3],
+    "items_missing_categories": B.ORPHAN_COUNT_SQL[4],
+    "items_missing_patterns": B.ORPHAN_COUNT_SQL[5],
+    "transactions_missing_subsidiaries": B.ORPHAN_COUNT_SQL[6],
+    "budgets_missing_subsidiaries": B.ORPHAN_COUNT_SQL[7],
+    "line_currencies_missing_fx": B.UNCOVERED_COUNT_SQL[8],
+    "budget_currencies_missing_fx": B.UNCOVERED_COUNT_SQL[9],
+    "line_currencies_missing_fx_detail": B.UNCOVERED_VALUES_SQL[8],
+    "budget_currencies_missing_fx_detail": B.UNCOVERED_VALUES_SQL[9],
+    "create_tables": B.CREATE_TABLES_SQL,
+    "list_staging_views": B.LIST_STAGING_VIEWS_SQL,
+    "ingest_directory": B.INGEST_DIRECTORY_SQL,
+    "load_reconcile": B.LOAD_RECONCILE_SQL,
+    "snapshot_replace": B.SNAPSHOT_REPLACE_SQL,
+    "jdbc_roundtrip": R.RELATIONAL_TABLE_ROUNDTRIP_SQL,
 }

@@ -8,15 +8,15 @@ import pytest
 
 from ledgerlake.compare import diff
 from ledgerlake.oracles import ORACLE_SQL
-from ledgerlake.plans import jobs, reports
+from ledgerlake.plans import blocks, jobs, reports
 from ledgerlake.streaming import jobs as streams
 
 JOBS = {
     **{n: getattr(reports, n) for n in dir(reports) if n in ORACLE_SQL},
     **{n: getattr(jobs, n) for n in dir(jobs) if n in ORACLE_SQL},
     **{n: getattr(streams, n) for n in dir(streams) if n in ORACLE_SQL},
+    **{n: getattr(blocks, n) for n in dir(blocks) if n in ORACLE_SQL},
 }
-SLOW = {"nightly_load_and_check", "truncate_all", "ingest_extracts"}
 
 
 def _duck(folder):
