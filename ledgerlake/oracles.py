@@ -81,4 +81,10 @@ ORACLE_SQL: dict[str, str] = {
     "load_reconcile": B.LOAD_RECONCILE_SQL,
     "snapshot_replace": B.SNAPSHOT_REPLACE_SQL,
     "jdbc_roundtrip": R.RELATIONAL_TABLE_ROUNDTRIP_SQL,
+    "cleaning_impact": R.CLEANING_IMPACT_SQL,
+    "column_null_profile": R.COLUMN_NULL_PROFILE_SQL,
+    "length_violations": R.LENGTH_VIOLATIONS_SQL,
+    "rls_visible_sales": R.RLS_VISIBLE_SALES_SQL,
+    "fx_triangulation": R.FX_TRIANGULATION_SQL,
+    "bu_rate_deviation": R.BU_RATE_DEVIATION_SQL,
 }

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.identity import POSITION_COLUMNS, with_row_position
+from ledgerlake.operators.identity import with_row_position
 from ledgerlake.operators.lineage import with_lineage
 from ledgerlake.plans.frames import typed
 from ledgerlake.plans.warehouse import Run, StagedLoad, Warehouse, utc_now

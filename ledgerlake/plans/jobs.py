@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import quality
 from ledgerlake.plans.ingest import DEFAULT_PIPELINE, ingest, load_extract
@@ -17,7 +16,7 @@ from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.extracts import extract_path
 from ledgerlake.sources.routing import route_sources
-from ledgerlake.specs import COVERAGES, FOREIGN_KEYS, STAGED_SPECS, TableSpec, spec as spec_of
+from ledgerlake.specs import COVERAGES, FOREIGN_KEYS, STAGED_SPECS, spec as spec_of
 
 
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:

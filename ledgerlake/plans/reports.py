@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_end, month_start
 from ledgerlake.operators import access, approx, fx, history, masterdata, models, profiling, quality, sales
-from ledgerlake.operators.current import apply_deletions as _apply_deletions
-from ledgerlake.operators.current import merge_latest
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.functions.text import name_key
 from ledgerlake.operators.joins import bounded_broadcast

@@ -495,3 +495,140 @@ STREAM_EXTRACT_INGEST_SQL = WITH_STAGED + "\n" + "\nUNION ALL\n".join(
     for e, m in [("customer", 1), ("item", 1), ("transaction", 1), ("transactionline", 1),
                  ("fx_avg_rate", "(SELECT count(DISTINCT rate_date) FROM fx_cells)")]
 )
+
+
+# --------------------------------------------------- spec-driven profiles
+
+def _spec_tables():
+    from ledgerlake.specs import ALL_SPECS
+
+    return ALL_SPECS
+
+
+def _cleaning_impact_sql() -> str:
+    parts = []
+    for s in _spec_tables():
+        src = "fx_cells" if s.wide_fx else s.extract
+        for c in s.columns:
+            if c.clean is None:
+                continue
+            cleaned = f"NULLIF(trim({c.name}, ' '), '')"
+            if c.clean == "code":
+                cleaned = f"upper({cleaned})"
+            parts.append(
+                f"""SELECT '{s.stg}' AS table_name, '{c.name}' AS column_name,
+  count(*) FILTER (WHERE r IS NOT NULL AND (c IS NULL OR c <> r)) AS changed,
+  count(*) FILTER (WHERE r IS NOT NULL AND c IS NULL) AS to_null,
+  count(DISTINCT r) AS distinct_before, count(DISTINCT c) AS distinct_after
+FROM (SELECT {c.name} AS r, {cleaned} AS c FROM {src})"""
+            )
+    return WITH_STAGED + "\n" + "\nUNION ALL\n".join(parts)
+
+
+CLEANING_IMPACT_SQL = _cleaning_impact_sql()
+
+
+def _cells(table: str) -> str:
+    return f"""(SELECT c.column_name, c.v, t.column_type FROM
+   (UNPIVOT (SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), chr(0)) FROM {table})
+    ON COLUMNS(*) INTO NAME column_name VALUE v) c
+   JOIN (SELECT column_name, column_type FROM (DESCRIBE {table})) t USING (column_name))"""
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s.extract}' AS table_name, column_name, count(*) AS rows,
+  count(*) FILTER (WHERE v = chr(0)) AS nulls,
+  count(*) FILTER (WHERE column_type = 'VARCHAR' AND v <> chr(0) AND trim(v, ' ') = '') AS blanks,
+  count(*) FILTER (WHERE column_type = 'VARCHAR' AND v <> chr(0) AND trim(v, ' ') <> '' AND trim(v, ' ') <> v) AS padded
+FROM {_cells(s.extract)} GROUP BY column_name"""
+    for s in _spec_tables()
+)
+
+
+def _length_violations_sql() -> str:
+    parts = []
+    for s in _spec_tables():
+        if s.entity == "deleted_records":
+            continue
+        limits = {c.name: c.length for c in s.columns if c.length is not None}
+        case = "CASE column_name " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in limits.items()) + " ELSE 255 END"
+        parts.append(
+            f"""SELECT '{s.extract}' AS table_name, column_name,
+  count(*) FILTER (WHERE v <> chr(0) AND length(v) > {case}) AS violations,
+  CAST(max(CASE WHEN v <> chr(0) THEN length(v) END) AS INTEGER) AS max_length
+FROM {_cells(s.extract)} WHERE column_type = 'VARCHAR' GROUP BY column_name"""
+        )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE violations > 0"
+
+
+LENGTH_VIOLATIONS_SQL = _length_violations_sql()
+
+# ------------------------------------------------------------ access rules
+
+_GRANT = "list_filter(list_transform(string_split({c}, ','), lambda x: lower(trim(x, ' '))), lambda x: x <> '')"
+_WILD = "({c} IS NULL OR lower(trim({c}, ' ')) = 'all')"
+
+RLS_VISIBLE_SALES_SQL = WITH_SALES + f""",
+codes AS (SELECT bu_nsid, list(DISTINCT lower(bu_code)) AS bu_codes FROM stg_subsidiary
+          WHERE bu_nsid IS NOT NULL AND bu_code IS NOT NULL GROUP BY 1),
+names AS (SELECT customer_nsid, list(DISTINCT lower(customer_name)) AS cust_names FROM stg_customer
+          WHERE customer_nsid IS NOT NULL AND customer_name IS NOT NULL GROUP BY 1),
+types AS (SELECT item_nsid, list(DISTINCT lower(item_type)) AS item_types FROM stg_item
+          WHERE item_nsid IS NOT NULL AND item_type IS NOT NULL GROUP BY 1),
+g AS (SELECT lower(trim(user_email, ' ')) AS user_email,
+             {_WILD.format(c='authorized_bu_code')} AS bu_wild, {_GRANT.format(c='authorized_bu_code')} AS bu_list,
+             {_WILD.format(c='authorized_customer_name')} AS cust_wild, {_GRANT.format(c='authorized_customer_name')} AS cust_list,
+             {_WILD.format(c='authorized_item_type')} AS item_wild, {_GRANT.format(c='authorized_item_type')} AS item_list
+      FROM erp_user_rls),
+l AS (SELECT s.transaction_nsid, s.transaction_line_nsid, s.amount_usd, c.bu_codes, n.cust_names, t.item_types
+      FROM sales s LEFT JOIN codes c ON c.bu_nsid = s.bu_nsid LEFT JOIN names n ON n.customer_nsid = s.customer_nsid
+      LEFT JOIN types t ON t.item_nsid = s.item_nsid),
+vis AS (SELECT DISTINCT g.user_email, l.transaction_nsid, l.transaction_line_nsid, l.amount_usd FROM l JOIN g
+        ON (g.bu_wild OR coalesce(list_has_any(g.bu_list, l.bu_codes), false))
+       AND (g.cust_wild OR coalesce(list_has_any(g.cust_list, l.cust_names), false))
+       AND (g.item_wild OR coalesce(list_has_any(g.item_list, l.item_types), false)))
+SELECT u.user_email, count(v.transaction_nsid) AS visible_lines,
+       CAST(coalesce(sum(v.amount_usd), 0) AS DECIMAL(28,2)) AS visible_usd
+FROM (SELECT DISTINCT user_email FROM g) u LEFT JOIN vis v USING (user_email) GROUP BY 1"""
+
+# ---------------------------------------------------------- chained rates
+
+_CHAINS = """,
+edges AS (SELECT original_currency AS src, target_currency AS dst, rate_date, CAST(min(avg_rate) AS DOUBLE) AS rate
+          FROM stg_fx_avg_rate
+          WHERE avg_rate IS NOT NULL AND original_currency IS NOT NULL AND target_currency IS NOT NULL
+            AND original_currency <> target_currency
+          GROUP BY 1, 2, 3),
+paths AS (
+  SELECT src AS currency, rate_date, dst AS node, [src, dst] AS visited, CAST([] AS VARCHAR[]) AS via,
+         rate AS prod, 1 AS hops
+  FROM edges
+  UNION ALL
+  SELECT p.currency, p.rate_date, e.dst, list_append(p.visited, e.dst), list_append(p.via, p.node),
+         p.prod * e.rate, p.hops + 1
+  FROM paths p JOIN edges e ON e.src = p.node AND e.rate_date = p.rate_date
+  WHERE p.node <> 'USD' AND NOT list_contains(p.visited, e.dst) AND p.hops < 12),
+tri AS (
+  SELECT currency, rate_date, prod AS usd_rate, CAST(hops AS INTEGER) AS hops, array_to_string(via, '>') AS via
+  FROM (SELECT *, row_number() OVER (PARTITION BY currency, rate_date ORDER BY hops, via) AS rn
+        FROM paths WHERE node = 'USD' AND currency <> 'USD')
+  WHERE rn = 1)"""
+
+FX_TRIANGULATION_SQL = WITH_STAGED.replace("WITH ", "WITH RECURSIVE ", 1) + _CHAINS + "\nSELECT * FROM tri"
+
+BU_RATE_DEVIATION_SQL = WITH_CURRENT.replace("WITH ", "WITH RECURSIVE ", 1) + _CHAINS + """,
+single AS (SELECT bu_nsid, min(bu_currency) AS bu_currency FROM stg_subsidiary WHERE bu_nsid IS NOT NULL
+           GROUP BY 1 HAVING count(*) = 1),
+x AS (
+  SELECT l.transaction_nsid, l.transaction_line_nsid, l.foreign_currency, s.bu_currency, l.bu_rate,
+         CASE WHEN l.foreign_currency = 'USD' THEN 1.0 ELSE tf.usd_rate END
+         / NULLIF(CASE WHEN s.bu_currency = 'USD' THEN 1.0 ELSE tb.usd_rate END, 0) AS implied_rate
+  FROM tl_cur l
+  JOIN tx_cur h ON h.transaction_nsid = l.transaction_nsid AND h.transaction_date IS NOT NULL
+  JOIN single s ON s.bu_nsid = h.bu_nsid AND s.bu_currency IS NOT NULL
+  LEFT JOIN tri tf ON tf.currency = l.foreign_currency AND tf.rate_date = last_day(h.transaction_date)
+  LEFT JOIN tri tb ON tb.currency = s.bu_currency AND tb.rate_date = last_day(h.transaction_date)
+  WHERE l.bu_rate IS NOT NULL AND l.foreign_currency IS NOT NULL)
+SELECT transaction_nsid, transaction_line_nsid, foreign_currency, bu_currency, bu_rate, implied_rate,
+       abs(CAST(bu_rate AS DOUBLE) / implied_rate - 1) AS deviation
+FROM x WHERE implied_rate IS NOT NULL AND implied_rate <> 0 AND abs(CAST(bu_rate AS DOUBLE) / implied_rate - 1) > 0.05"""

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.operators.conform import SchemaMismatch, conform
-from ledgerlake.operators.identity import with_identity, with_row_position
+from ledgerlake.operators.identity import with_identity
 from ledgerlake.operators.reshape import NoMonthColumns, date_columns, unpivot_rates
 from ledgerlake.plans.frames import typed
 from ledgerlake.specs import FX_AVG_RATE, ITEM, SALES_BUDGET, SUBSIDIARY

@@ -2,11 +2,10 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from ledgerlake.plans.ingest import ingest, load_extract, stage_extract
+from ledgerlake.plans.ingest import ingest, stage_extract
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.specs import CUSTOMER, SALES_BUDGET, STAGED_SPECS
+from ledgerlake.specs import CUSTOMER, STAGED_SPECS
 
 CUST_DDL = "customer_nsid bigint, customer_name string, customer_tier string"
 BUDGET_DDL = ("customer_name string, bu_code string, bu_currency string, budget_year int, "
