@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 _FILE = "__ll_file"
 _POS = "__ll_pos"
 
@@ -45,7 +46,7 @@ def _with_offsets(df: DataFrame, key_col: str, counts: dict) -> DataFrame:
         offsets.append((k, acc))
         acc += counts[k]
     key_type = df.schema[key_col].dataType.simpleString()
-    table = df.sparkSession.createDataFrame(offsets, f"{key_col} {key_type}, __ll_offset bigint")
+    table = literal_frame(df.sparkSession, offsets, f"{key_col} {key_type}, __ll_offset bigint")
     return df.join(F.broadcast(table), key_col, "left")
 
 

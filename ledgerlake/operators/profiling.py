@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ledgerlake.functions.literal import literal_frame
 from ledgerlake.functions.text import clean_sql
 from ledgerlake.operators.quality import union_all
 from ledgerlake.specs import TableSpec
@@ -89,8 +90,8 @@ def length_violations(table: str, df: DataFrame, lengths: dict[str, int],
     """Text columns with values longer than their declared length (raw text)."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not text:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, violations bigint, max_length int"
+        return literal_frame(
+            df.sparkSession, [], "table_name string, column_name string, violations bigint, max_length int"
         )
     aggs = []
     for i, c in enumerate(text):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 from ledgerlake.functions.parse import parse_date, parse_rate
 from ledgerlake.functions.text import clean_code as _clean_code
 from ledgerlake.functions.text import clean_text as _clean_text
@@ -57,7 +58,7 @@ def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
 def date_column_select(spark: SparkSession, folder: str) -> DataFrame:
     """The FX sheet's month columns and the month-end date each header names."""
     cols = date_columns(frames.extract(spark, folder, FX_AVG_RATE))
-    return spark.createDataFrame(cols, "column_name string, rate_date date")
+    return literal_frame(spark, cols, "column_name string, rate_date date")
 
 
 def fx_unpivot(spark: SparkSession, folder: str) -> DataFrame:

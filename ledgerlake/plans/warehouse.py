@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 from ledgerlake.operators.staging import view_sql
 from ledgerlake.specs import ALL_SPECS, LINEAGE_DDL, STAGED_SPECS, TableSpec
 
@@ -169,7 +170,7 @@ class Warehouse:
     def list_tables(self, prefix: str = "") -> DataFrame:
         """Names of the schema's tables and views starting with the literal ``prefix``, sorted."""
         names = sorted({t.name for t in self.spark.catalog.listTables(self.database) if t.name.startswith(prefix)})
-        return self.spark.createDataFrame([(n,) for n in names], "table_name string")
+        return literal_frame(self.spark, [(n,) for n in names], "table_name string")
 
     def objects(self) -> DataFrame:
         rows = sorted(
@@ -177,7 +178,7 @@ class Warehouse:
             for t in self.spark.catalog.listTables(self.database)
             if not t.isTemporary
         )
-        return self.spark.createDataFrame(rows, "object_name string, object_type string")
+        return literal_frame(self.spark, rows, "object_name string, object_type string")
 
     def table_names(self) -> list[str]:
         return sorted(
@@ -234,7 +235,7 @@ class Warehouse:
     # ------------------------------------------------------------ audit
 
     def _append(self, name: str, rows: list[tuple]) -> None:
-        df = self.spark.createDataFrame(rows, AUDIT_TABLES[name])
+        df = literal_frame(self.spark, rows, AUDIT_TABLES[name])
         df.write.mode("append").parquet(self._audit_path(name))
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 

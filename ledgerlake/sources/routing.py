@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 from ledgerlake.specs import ALL_SPECS, TableSpec
 
 
@@ -62,7 +63,7 @@ def route_sources(
     for name, _path in list_files(spark, folder, extension):
         s = table_for_file(name, specs)
         rows.append((name, s.raw if s else None))
-    df = spark.createDataFrame(rows, "file_name string, table_name string")
+    df = literal_frame(spark, rows, "file_name string, table_name string")
     return df.withColumn(
         "action", F.when(F.col("table_name").isNotNull(), F.lit("load")).otherwise(F.lit("skip"))
     )

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 MARKER_DDL = "batch_id bigint, part string"
 
 
@@ -39,7 +40,7 @@ class KeyedChangelog:
             return
         part = f"batch={batch_id}-{uuid.uuid4().hex[:8]}"
         batch.withColumn("__batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{self.root}/rows/{part}")
-        self.spark.createDataFrame([(batch_id, part)], MARKER_DDL).write.mode("append").parquet(
+        literal_frame(self.spark, [(batch_id, part)], MARKER_DDL).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
 
