@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_start
-from ledgerlake.operators.joins import bounded_broadcast
 
 LINE_KEY = ("transaction_nsid", "transaction_line_nsid")
 
@@ -64,7 +63,7 @@ def stratified_sample(
     """Bernoulli(``fraction``) per row within each stratum, at least one row per stratum.
 
     A stratum that draws nothing gets the row with the smallest second draw,
-    which is a uniform pick.  Only one key per such stratum crosses a shuffle.
+    which is a uniform pick.  Only one key per such stratum is joined back.
     """
     key = list(key)
     drawn = df.withColumns({"__u": _uniform(seed, key), "__v": _uniform(seed + 1, key)})
@@ -73,7 +72,8 @@ def stratified_sample(
         F.min(F.struct("__v", *key)).alias("__pick"),
     )
     fallback = per.where(~F.col("__any")).select(*[F.col(f"__pick.{k}").alias(k) for k in key])
-    picked = drawn.join(bounded_broadcast(fallback), key, "left_semi")
+    # One key per empty stratum: AQE broadcasts it at run time from its measured size.
+    picked = drawn.join(fallback, key, "left_semi")
     sampled = drawn.where(F.col("__u") < fraction)
     return sampled.unionByName(picked).drop("__u", "__v")
 

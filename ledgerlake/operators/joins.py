@@ -1,10 +1,9 @@
 """Broadcasting only what is proven small.
 
 ``bounded_broadcast`` counts at most ``max_rows + 1`` rows of a lookup
-(a cheap job over a small table) and hints a broadcast only when the
-lookup fits; otherwise the frame is returned unhinted and Spark plans a
-shuffle join, with AQE still free to broadcast at run time from measured
-sizes.
+and hints a broadcast only when the lookup fits; otherwise the frame is
+returned unhinted and Spark plans a shuffle join, with AQE still free to
+broadcast at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -20,4 +19,14 @@ def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    return F.broadcast(df) if fits(df, max_rows) else df
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    The candidate is cached before the check, so the lookup is computed once
+    and the join reads it from memory; a candidate over the limit is
+    released and planned as a shuffle join.
+    """
+    cached = df.cache()
+    if fits(cached, max_rows):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

@@ -48,7 +48,7 @@ ODD = ["key_profile", "relationship_report", "duplicate_keys", "orphan_rows", "t
 
 @pytest.mark.parametrize("name", ODD)
 def test_odd_rows(spark, data_dir, name):
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+    odd = f"{data_dir}/odd"  # small tables with nulls, repeated rows and repeated keys
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     con = _duck(odd)
