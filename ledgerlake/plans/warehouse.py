@@ -83,6 +83,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.specs = tuple(specs)
+        self._next_load_id: int | None = None  # single writer: tracked after the first read
 
     # ------------------------------------------------------------ files
 
@@ -219,6 +220,7 @@ class Warehouse:
                 path = f"{self.root}/data/{name}/empty-{uuid.uuid4().hex[:12]}"
             self._write_empty(path, ddl)
             self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
+        self._next_load_id = None
         return self.row_counts()
 
     def drop_all(self) -> DataFrame:
@@ -316,12 +318,15 @@ class Warehouse:
 
     def commit_snapshot(self, staged: StagedLoad, now: dt.datetime | None = None) -> int:
         """Append the load record (the commit), then serve the new folder."""
-        loads = self.spark.table(self.table("audit_table_load"))
-        next_id = int(loads.agg(F.coalesce(F.max("table_load_id"), F.lit(0))).first()[0]) + 1
+        if self._next_load_id is None:
+            loads = self.spark.table(self.table("audit_table_load"))
+            self._next_load_id = int(loads.agg(F.coalesce(F.max("table_load_id"), F.lit(0))).first()[0]) + 1
+        next_id = self._next_load_id
         self._append("audit_table_load", [(
             next_id, staged.run.run_id, staged.spec.raw, staged.file_name, staged.source_row_count,
             staged.loaded_row_count, staged.start_time, now or utc_now(), SUCCESS, None, staged.path,
         )])
+        self._next_load_id = next_id + 1
         self.spark.sql(f"ALTER TABLE {self.table(staged.spec.raw)} SET LOCATION '{staged.path}'")
         return next_id
 
