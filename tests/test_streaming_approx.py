@@ -115,3 +115,51 @@ def test_lower_median_exact_with_hot_group_and_ties(spark):
         by.setdefault(g, []).append(v)
     expected = {g: sorted(vs)[math.ceil(len(vs) / 2) - 1] for g, vs in by.items()}
     assert got == expected
+
+
+def test_deletion_stream_any_interleaving(spark, data_dir, tmp_dir):
+    src = f"{data_dir}/sf0.001"
+    headers = spark.read.parquet(f"{src}/erp_transaction.parquet")
+    deletions = spark.read.parquet(f"{src}/erp_deleted_records.parquet")
+    feed = f"{tmp_dir}/feed"
+    # Deletions land before the header changes they remove, then the rest after a restart.
+    _land_part(spark, deletions.where(F.col("transaction_nsid") % 2 == 0), f"{feed}/erp_deleted_records-1.parquet")
+    _land_part(spark, headers.where(F.col("transaction_nsid") % 3 == 0), f"{feed}/erp_transaction-1.parquet")
+    first = active_transactions_stream(spark, feed, f"{tmp_dir}/state")
+    assert first.count() >= 0
+    _land_part(spark, headers.where(F.col("transaction_nsid") % 3 != 0), f"{feed}/erp_transaction-2.parquet")
+    _land_part(spark, deletions.where(F.col("transaction_nsid") % 2 != 0), f"{feed}/erp_deleted_records-2.parquet")
+    final = active_transactions_stream(spark, feed, f"{tmp_dir}/state")
+    assert diff(final.collect(), frames.active_transactions(spark, src).collect()) is None
+
+
+def test_change_counts_stream_survives_restart(spark, data_dir, tmp_dir):
+    src = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{src}/erp_transactionline.parquet")
+    feed = f"{tmp_dir}/feed"
+    _land_part(spark, lines.where(F.col("transaction_line_nsid") % 2 == 0), f"{feed}/erp_transactionline-1.parquet")
+    line_changes_by_day(spark, feed, f"{tmp_dir}/days")
+    _land_part(spark, lines.where(F.col("transaction_line_nsid") % 2 != 0), f"{feed}/erp_transactionline-2.parquet")
+    got = line_changes_by_day(spark, feed, f"{tmp_dir}/days")
+    expected = line_changes_by_day(spark, src, f"{tmp_dir}/days_whole")
+    assert diff(got.collect(), expected.collect()) is None
+
+
+def test_merge_is_idempotent_and_order_free(spark, data_dir, tmp_dir):
+    import datetime as dt
+
+    from ledgerlake.plans.current_store import CurrentStore
+    from ledgerlake.specs import TRANSACTIONLINE
+
+    src = f"{data_dir}/sf0.001"
+    stg = frames.staged(spark, src, TRANSACTIONLINE)
+    mod = F.col("transaction_line_last_modified_date")
+    cutoff = F.lit(dt.datetime(2025, 1, 1))
+    base, inc = stg.where(mod < cutoff), stg.where(mod >= cutoff)
+    half_a, half_b = inc.where(F.col("transaction_line_nsid") % 2 == 0), inc.where(F.col("transaction_line_nsid") % 2 == 1)
+    expected = frames.current_lines(spark, src).collect()
+    for n, parts in enumerate([[base, inc, inc], [base, half_b, half_a], [half_a, base, half_b]]):
+        store = CurrentStore(spark, f"{tmp_dir}/store{n}", TRANSACTIONLINE, bucket_width=300)
+        for p in parts:
+            store.merge(p)
+        assert diff(store.read().collect(), expected) is None
