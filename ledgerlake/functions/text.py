@@ -48,13 +48,37 @@ def clean_code(col: Column | str) -> Column:
 _WHITE_RUN = r"(?U)\s+"
 
 
+# Case folds that lower-casing alone misses: Unicode full case folding of
+# sharp s, final sigma and the Latin ligatures (character -> folded text).
+FULL_FOLDS = (
+    ("\u00df", "ss"),  # sharp s
+    ("\u1e9e", "ss"),  # capital sharp s
+    ("\u03c2", "\u03c3"),  # final sigma -> sigma
+    ("\ufb00", "ff"),
+    ("\ufb01", "fi"),
+    ("\ufb02", "fl"),
+    ("\ufb03", "ffi"),
+    ("\ufb04", "ffl"),
+    ("\ufb05", "st"),
+    ("\ufb06", "st"),
+)
+
+
+def case_fold(col: Column) -> Column:
+    """Lower case plus the multi-letter folds of ``FULL_FOLDS``."""
+    out = F.lower(col)
+    for ch, folded in FULL_FOLDS:
+        out = F.replace(out, F.lit(ch), F.lit(folded))
+    return out
+
+
 def name_key(col: Column | str) -> Column:
     """Matching key of a free-text name.
 
     White space of any kind is trimmed at both ends and each inner run becomes
-    one space; the result is lower-cased.  Empty results are NULL, so they
+    one space; the result is case-folded.  Empty results are NULL, so they
     match nothing.
     """
     c = F.col(col) if isinstance(col, str) else col
     collapsed = F.trim(F.regexp_replace(c, _WHITE_RUN, " "))
-    return F.nullif(F.lower(collapsed), F.lit(""))
+    return F.nullif(case_fold(collapsed), F.lit(""))

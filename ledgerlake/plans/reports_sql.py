@@ -440,11 +440,19 @@ SELECT i.item_nsid, i.item_name, i.item_code, i.item_type, c.item_category, c.it
        i.conflict
 FROM i LEFT JOIN c ON c.item_category_nsid = i.cat_id LEFT JOIN p ON p.item_pattern_nsid = i.pat_id"""
 
-_NAME_KEY = (
-    "NULLIF(lower(trim(regexp_replace({c}, "
-    "'[\\s\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0085}}]+', "
-    "' ', 'g'))), '')"
-)
+_WHITE = ("'[\\s\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}"
+          "\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0085}}]+'")
+
+
+def _folded(expr: str) -> str:
+    from ledgerlake.functions.text import FULL_FOLDS
+
+    for ch, folded in FULL_FOLDS:
+        expr = f"replace({expr}, chr({ord(ch)}), {' || '.join(f'chr({ord(x)})' for x in folded)})"
+    return expr
+
+
+_NAME_KEY = "NULLIF(" + _folded("lower(trim(regexp_replace({c}, " + _WHITE + ", ' ', 'g')))") + ", '')"
 
 BUDGET_CUSTOMER_MATCH_SQL = f"""
 WITH b AS (SELECT {_NAME_KEY.format(c='customer_name')} AS name_key FROM erp_sales_budget),

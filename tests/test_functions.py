@@ -48,3 +48,11 @@ def test_name_key_folds_spacing_and_case(spark):
     names = [("  Acme  Ltd\t",), ("acme ltd",), ("   ",), (None,)]
     df = spark.createDataFrame(names, "n string")
     assert [r[0] for r in df.select(name_key("n")).collect()] == ["acme ltd", "acme ltd", None, None]
+
+
+def test_name_key_applies_full_case_folds(spark):
+    # Made-up names that differ only by case folds lower() alone misses.
+    df = spark.createDataFrame([("Straße GmbH",), ("STRASSE gmbh",), ("ﬁne ΟΔΟΣ",), ("FINE οδος",)], "n string")
+    keys = [r[0] for r in df.select(name_key("n")).collect()]
+    assert keys[0] == keys[1] == "strasse gmbh"
+    assert keys[2] == keys[3]
