@@ -83,3 +83,24 @@ def test_truncate_and_drop_keep_views(spark, tmp_dir):
     objs = wh.drop_all().collect()
     assert sorted(r.object_name for r in objs) == sorted(s.stg for s in STAGED_SPECS)
     assert {r.object_type for r in objs} == {"VIEW"}
+
+
+def test_text_extract_ingest_binds_by_header(spark, tmp_dir):
+    import os
+
+    folder = f"{tmp_dir}/text"
+    os.makedirs(folder)
+    # Made-up text extract: reordered header, quoted separator, doubled quote, empty field.
+    with open(f"{folder}/erp_customer.csv", "w", encoding="utf-8") as fh:
+        fh.write('customer_tier;customer_nsid;customer_name\n')
+        fh.write('Tier 1;1;"x;y"\n')
+        fh.write(';2;"a""b"\n')
+        fh.write('  Tier 2 ;3; padded \n')
+    wh = _wh(spark, tmp_dir)
+    out = ingest(wh, folder, extension="csv").collect()
+    assert [(r.table_name, r.loaded_row_count) for r in out] == [("raw_customer", 3)]
+    rows = {r.customer_nsid: r for r in spark.table(wh.table("raw_customer")).collect()}
+    assert rows[1].customer_name == "x;y" and rows[1].customer_tier == "Tier 1"
+    assert rows[2].customer_name == 'a"b' and rows[2].customer_tier is None
+    assert rows[3].customer_name == " padded " and rows[3].customer_tier == "  Tier 2 "
+    assert rows[1].source_file_name == "erp_customer.csv"
