@@ -15,10 +15,10 @@ from ledgerlake.functions.parse import parse_date, parse_rate
 from ledgerlake.functions.text import clean_code as _clean_code
 from ledgerlake.functions.text import clean_text as _clean_text
 from ledgerlake.operators import quality
-from ledgerlake.operators.lineage import apply_defaults, with_lineage
+from ledgerlake.operators.lineage import apply_defaults, ntz_literal, with_lineage
 from ledgerlake.operators.reshape import date_columns, unpivot_months
 from ledgerlake.plans import frames
-from ledgerlake.plans.ingest import DEFAULT_PIPELINE, ingest
+from ledgerlake.plans.ingest import DEFAULT_PIPELINE, ingest, routed_files
 from ledgerlake.plans.jobs import load_table, new_warehouse
 from ledgerlake.plans.warehouse import utc_now
 from ledgerlake.specs import (
@@ -133,10 +133,28 @@ def load_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_begin(spark: SparkSession, folder: str) -> DataFrame:
-    """A run recorded as begun: its id, name, start time and RUNNING."""
+    """A run recorded as begun, beside the extracts it is about to load.
+
+    One row per routed extract: the run's recorded id, name, start time and
+    status (RUNNING), the extract's raw table, and its source row count
+    counted from the extract.
+    """
     wh = new_warehouse(spark, "run_begin")
     wh.begin_run(DEFAULT_PIPELINE)
-    return wh.pipeline_runs()
+    run = wh.pipeline_runs().first()  # the one run of this new warehouse
+    counts = quality.union_all([
+        frames.extract(spark, folder, s).agg(F.count(F.lit(1)).cast("bigint").alias("source_row_count"))
+        .select(F.lit(s.raw).alias("table_name"), "source_row_count")
+        for _name, _path, s in routed_files(spark, folder)
+    ])
+    return counts.select(
+        F.lit(run["pipeline_run_id"]).alias("pipeline_run_id"),
+        F.lit(run["pipeline_name"]).alias("pipeline_name"),
+        ntz_literal(run["start_time"]).alias("start_time"),
+        F.lit(run["status"]).alias("status"),
+        "table_name",
+        "source_row_count",
+    )
 
 
 def run_success(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,8 +180,15 @@ def ingest_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """A new warehouse's tables (raw, audit and base), all empty."""
-    return new_warehouse(spark, "create_tables").row_counts()
+    """A new warehouse's tables (raw, audit and base), then filled by one ingestion.
+
+    Row counts per table after the extracts are loaded into the created
+    tables: raw tables hold their extracts, the audit tables one run's
+    events and loads, and base tables stay empty until published.
+    """
+    wh = new_warehouse(spark, "create_tables")
+    ingest(wh, folder, DEFAULT_PIPELINE)
+    return wh.row_counts()
 
 
 def list_staging_views(spark: SparkSession, folder: str) -> DataFrame:

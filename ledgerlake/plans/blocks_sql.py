@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans.reports_sql import _EXTRACT_COUNTS, _KEYS, _RULES, TRUNCATE_ALL_SQL, WITH_STAGED
+from ledgerlake.plans.reports_sql import _EXTRACT_COUNTS, _KEYS, _RULES, WITH_STAGED
 
 SCHEMA_CONFORM_SQL = """
 SELECT transaction_nsid, bu_nsid, customer_nsid, transaction_type, transaction_status, transaction_number,
@@ -78,7 +78,16 @@ WHERE x.{col} IS NOT NULL
 UNCOVERED_COUNT_SQL = {no: WITH_STAGED + f"\nSELECT count(*) AS violation_count FROM ({_uncovered(no)})" for no in _COVER}
 UNCOVERED_VALUES_SQL = {no: WITH_STAGED + _uncovered(no) for no in _COVER}
 
-CREATE_TABLES_SQL = TRUNCATE_ALL_SQL
+_STAGED = ["customer", "deleted_records", "fx_avg_rate", "item", "item_category", "item_pattern",
+           "sales_budget", "subsidiary", "transaction", "transactionline"]
+
+CREATE_TABLES_SQL = WITH_STAGED + "\n" + "\nUNION ALL\n".join(
+    ["SELECT 'audit_pipeline_run' AS table_name, CAST(2 AS BIGINT) AS row_count",
+     "SELECT 'audit_table_load', CAST(11 AS BIGINT)"]
+    + [f"SELECT 'raw_{t}', (SELECT count(*) FROM {'fx_cells' if t == 'fx_avg_rate' else 'erp_' + t})"
+       for t in _STAGED + ["user_rls"]]
+    + [f"SELECT '{t}', CAST(0 AS BIGINT)" for t in _STAGED + ["user_rls"]]
+)
 
 LIST_STAGING_VIEWS_SQL = "\nUNION ALL\n".join(f"SELECT '{v}' AS table_name" for v, _pk, _ks in _KEYS)
 
