@@ -87,4 +87,5 @@ ORACLE_SQL: dict[str, str] = {
     "rls_visible_sales": R.RLS_VISIBLE_SALES_SQL,
     "fx_triangulation": R.FX_TRIANGULATION_SQL,
     "bu_rate_deviation": R.BU_RATE_DEVIATION_SQL,
+    "customer_name_groups": R.CUSTOMER_NAME_GROUPS_SQL,
 }

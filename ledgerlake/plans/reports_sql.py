@@ -640,3 +640,19 @@ x AS (
 SELECT transaction_nsid, transaction_line_nsid, foreign_currency, bu_currency, bu_rate, implied_rate,
        abs(CAST(bu_rate AS DOUBLE) / implied_rate - 1) AS deviation
 FROM x WHERE implied_rate IS NOT NULL AND implied_rate <> 0 AND abs(CAST(bu_rate AS DOUBLE) / implied_rate - 1) > 0.05"""
+
+# ------------------------------------------------------ linked customers
+
+CUSTOMER_NAME_GROUPS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT customer_nsid AS id, {_NAME_KEY.format(c='customer_name')} AS k
+  FROM erp_customer WHERE customer_nsid IS NOT NULL),
+links AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM e a JOIN e b ON a.k = b.k WHERE a.k IS NOT NULL),
+reach(id, root) AS (
+  SELECT src, src FROM links
+  UNION
+  SELECT l.dst, r.root FROM reach r JOIN links l ON l.src = r.id),
+g AS (SELECT id, min(root) AS group_id FROM reach GROUP BY id),
+sizes AS (SELECT group_id, count(*) AS group_size FROM g GROUP BY group_id)
+SELECT g.id AS customer_nsid, g.group_id, s.group_size
+FROM g JOIN sizes s USING (group_id) WHERE s.group_size >= 2"""
