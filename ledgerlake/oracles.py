@@ -88,4 +88,6 @@ ORACLE_SQL: dict[str, str] = {
     "fx_triangulation": R.FX_TRIANGULATION_SQL,
     "bu_rate_deviation": R.BU_RATE_DEVIATION_SQL,
     "customer_name_groups": R.CUSTOMER_NAME_GROUPS_SQL,
+    "load_base_tables": B.LOAD_BASE_TABLES_SQL,
+    "csv_scan": B.CSV_SCAN_SQL,
 }

@@ -97,3 +97,13 @@ LOAD_RECONCILE_SQL = WITH_STAGED + "\nSELECT table_name, source_row_count, loade
 
 SNAPSHOT_REPLACE_SQL = """
 SELECT 'raw_transactionline' AS table_name, count(*) AS row_count, CAST(2 AS BIGINT) AS loads FROM erp_transactionline"""
+
+LOAD_BASE_TABLES_SQL = WITH_STAGED + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {'fx_cells' if t == 'fx_avg_rate' else 'erp_' + t}) AS row_count"
+    for t in _STAGED
+)
+
+CSV_SCAN_SQL = """
+SELECT CAST(customer_nsid AS VARCHAR) AS customer_nsid, NULLIF(customer_name, '') AS customer_name,
+       NULLIF(customer_tier, '') AS customer_tier
+FROM erp_customer"""
