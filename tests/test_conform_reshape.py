@@ -80,3 +80,13 @@ def test_identity_without_file_positions(spark):
     df = spark.range(10).repartition(3)
     ids = sorted(r.sid for r in with_identity(df, "sid").collect())
     assert ids == list(range(1, 11))
+
+
+def test_default_fills_only_an_omitted_ingestion_time(spark):
+    from ledgerlake.operators.lineage import apply_defaults
+
+    now = dt.datetime(2025, 6, 30, 12, 0, 0)
+    omitted = spark.createDataFrame([(1,)], "customer_nsid bigint")
+    assert apply_defaults(omitted, now).first().ingestion_timestamp == now
+    explicit = spark.createDataFrame([(1, None)], "customer_nsid bigint, ingestion_timestamp timestamp_ntz")
+    assert apply_defaults(explicit, now).first().ingestion_timestamp is None
