@@ -98,8 +98,8 @@ def _lines_usd(name: str, lines: str) -> str:
   SELECT l.*, h.bu_nsid, h.customer_nsid, h.transaction_type, h.transaction_status, h.transaction_date,
          h.expected_delivery_date, last_day(h.transaction_date) AS rate_date,
          CAST(CASE WHEN l.foreign_currency = 'USD' THEN 1 ELSE r.usd_rate END AS DECIMAL(18,8)) AS usd_rate,
-         CAST(round(l.foreign_amount *
-              CAST(CASE WHEN l.foreign_currency = 'USD' THEN 1 ELSE r.usd_rate END AS DECIMAL(18,8)), 2)
+         CAST(round(CAST(l.foreign_amount AS DECIMAL(38,2)) *
+              CAST(CASE WHEN l.foreign_currency = 'USD' THEN 1 ELSE r.usd_rate END AS DECIMAL(38,8)), 2)
               AS DECIMAL(18,2)) AS amount_usd
   FROM {lines} l
   LEFT JOIN tx_cur h ON h.transaction_nsid = l.transaction_nsid
@@ -322,10 +322,10 @@ FROM active_usd GROUP BY 1"""
 
 BUDGET_VS_ACTUAL_SQL = WITH_SALES + """,
 b AS (SELECT s.bu_code, CAST(date_trunc('month', s.budget_date) AS DATE) AS month,
-             sum(round(s.sales_amount_bu_currency * CASE WHEN s.bu_currency = 'USD' THEN 1 ELSE u.usd_rate END, 2)) AS budget_usd
+             sum(round(CAST(s.sales_amount_bu_currency AS DECIMAL(38,2)) * CAST(CASE WHEN s.bu_currency = 'USD' THEN 1 ELSE u.usd_rate END AS DECIMAL(38,8)), 2)) AS budget_usd
       FROM stg_sales_budget s LEFT JOIN usd u ON u.currency = s.bu_currency AND u.rate_date = last_day(s.budget_date)
       WHERE lower(s.budget_version) = 'original' AND s.bu_code IS NOT NULL AND s.budget_date IS NOT NULL
-        AND round(s.sales_amount_bu_currency * CASE WHEN s.bu_currency = 'USD' THEN 1 ELSE u.usd_rate END, 2) IS NOT NULL
+        AND round(CAST(s.sales_amount_bu_currency AS DECIMAL(38,2)) * CAST(CASE WHEN s.bu_currency = 'USD' THEN 1 ELSE u.usd_rate END AS DECIMAL(38,8)), 2) IS NOT NULL
       GROUP BY 1, 2),
 codes AS (SELECT DISTINCT bu_nsid, bu_code FROM stg_subsidiary WHERE bu_nsid IS NOT NULL AND bu_code IS NOT NULL),
 a AS (SELECT c.bu_code, s.month, coalesce(sum(s.amount_usd), 0) AS actual_usd
