@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, packed
+from ledgerlake.llm.words import documents, in_small_batches, packed
 from ledgerlake.session import scratch_path
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -109,6 +109,7 @@ def _summed(*scores: Column) -> Column:
 def identify(docs: DataFrame, text: Column, declared: Column, suffix: Column, host: Column, parent: Column,
              languages: tuple[str, ...] = LANGUAGES, min_confidence: float = 0.5) -> DataFrame:
     """Each document (struct doc) with language, confidence and accepted."""
+    docs = in_small_batches(docs)
     spark, n = docs.sparkSession, len(languages)
     model = trigram_model(docs.select(text.alias("text"), F.lower(declared).alias("declared")), languages)
     evidence = docs.select(packed(docs), text_likelihoods(text, model).alias("by_text"), F.lower(declared).alias("declared"), suffix.alias("suffix"), host.alias("host"), parent.alias("parent"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, packed
+from ledgerlake.llm.words import documents, in_small_batches, packed
 from ledgerlake.session import scratch_path
 
 FILTER_BITS = 1 << 26
@@ -108,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "
     """
     from xxhash import xxh3_64_intdigest
 
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     text = F.col(text_col)
     suspects = spark.sparkContext.broadcast(seen_twice(docs.select(text), shortest, filter_bits))
     row_key = F.xxhash64(F.col(id_col), text)

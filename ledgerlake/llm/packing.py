@@ -25,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents
+from ledgerlake.llm.words import documents, in_small_batches
 
 LENGTH = 2048
 END_TOKEN = 1
 SENTENCE_CUT, INNER_CUT = 4, 64
 #: Words whose tokens a worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Windows that are planned together.
 AHEAD = 32
 
@@ -191,7 +191,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, text_col: str = "te
     file = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))  # a vocabulary file, a few MB
     kind = dict(docs.dtypes)[id_col]
-    pieces = docs.select(id_col, text_col).mapInArrow(
+    pieces = in_small_batches(docs).select(id_col, text_col).mapInArrow(
         _packer(definition, length, end_token), f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return pieces.withColumnRenamed("id", id_col)
 

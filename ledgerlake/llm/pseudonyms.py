@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, packed
+from ledgerlake.llm.words import documents, in_small_batches, packed
 
 ROUNDS = 8
 EPOCH, DAYS = datetime.date(1900, 1, 1), 73_049  # to 2099-12-31
@@ -184,7 +184,7 @@ def replace_private(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
         rows = [(None, []) if t is None else pseudonymise(t, permutation) for t in texts]
         return pd.DataFrame(rows, columns=["new_text", "kinds"])
 
-    return docs.select(packed(docs), replaced(F.col(text_col)).alias("found")).select("doc", "found.*")
+    return in_small_batches(docs).select(packed(docs), replaced(F.col(text_col)).alias("found")).select("doc", "found.*")
 
 
 def private_values_replaced(spark, sf_dir: str, key: bytes = b"change me") -> DataFrame:

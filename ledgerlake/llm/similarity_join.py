@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, has_words, packed, words
+from ledgerlake.llm.words import documents, has_words, in_small_batches, packed, words
 from ledgerlake.operators.graph import components
 from ledgerlake.session import scratch_path
 
@@ -110,7 +110,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     spark = docs.sparkSession
     bands = max(band_count(similarity, recall, rows), math.ceil(SKETCH_BITS / rows))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = _stored(_token_hashes(texts).mapInArrow(
         _signer(n, bands, rows, seed), "id long, gram_set binary, n_grams int, keys array<long>, sketch array<long>"), "signatures")
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, packed
+from ledgerlake.llm.words import documents, in_small_batches, packed
 
 MAX_ROWS = 6_000
 #: A word or beginning of one has a weight of its own if so many training documents hold it.
@@ -148,7 +148,7 @@ def score(text: Column, weights: Weights) -> Column:
 
 def score_documents(docs: DataFrame, weights: Weights, text_col: str = "text") -> DataFrame:
     """Each document (struct doc) with score, worst and worst_score."""
-    return docs.select(packed(docs), score(F.col(text_col), weights).alias("found")).select("doc", "found.*")
+    return in_small_batches(docs).select(packed(docs), score(F.col(text_col), weights).alias("found")).select("doc", "found.*")
 
 
 def document_toxicity(spark, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+ROWS_PER_BATCH = 500
 WHITE_CHARS = " \t\n\x0b\f\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
 
@@ -36,6 +37,14 @@ def documents(spark, sf_dir: str, *columns: str) -> DataFrame:
     return docs.select(*columns) if columns else docs
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with few rows at a time sent to Python in this session: texts are long, and a batch is held in memory twice."""
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(docs.sparkSession.conf.get(conf)) > ROWS_PER_BATCH:
+        docs.sparkSession.conf.set(conf, ROWS_PER_BATCH)
+    return docs
+
+
 def packed(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one struct, so that added columns cannot clash with them."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
