@@ -30,8 +30,9 @@ from ledgerlake.llm.words import documents, in_small_batches
 LENGTH = 2048
 END_TOKEN = 1
 SENTENCE_CUT, INNER_CUT = 4, 64
-#: Words whose tokens a worker remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+#: A worker remembers the words of its latest texts, up to twice so many.
+REMEMBERED = 400_000
+MARKS = "!#$%&*+,-./:;=?@^_~)]}"
 #: Windows that are planned together.
 AHEAD = 32
 
@@ -40,38 +41,63 @@ class Encoder:
     """Token ids of whole texts, looked up word by word.
 
     The tokenizer never joins what white space separates, so the ids of a text
-    are those of its words in a row, and each distinct word is encoded once.
+    are those of its words in a row, and each distinct word is encoded once
+    while it is remembered.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Tokens that close a word.
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.marks = {m: np.array(self.ids(m), np.uint32).tobytes() for m in ("", ".", ",")}
+        self.before: dict[str, bytes] = {}
+        self.marks = {"": b""}
         self.stops = np.array(sorted({self.ids(x)[-1] for x in ".!?"}), np.uint32)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_letters(self, words: list[str]) -> None:
+        """Remember words of letters alone; each ends in its only closing token, so many are encoded at a time."""
+        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, np.uint32)
+            ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            if len(ends) == len(group):
+                self.known.update(zip(group, [data[s:e] for s, e in zip([0, *ends], ends)]))
+            else:
+                self.known.update((w, np.array(self.ids(w), np.uint32).tobytes()) for w in group)
+
     def learn(self, texts: list[list[str]]) -> None:
-        """Remember the words that are new, encoding each spelling once."""
+        """Remember the words of ``texts``; those not met for long are forgotten."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {w for ws in texts for w in ws}.difference(self.known)
-        parts = {}
-        for w in new:
-            # The tokenizer ignores case, and letters before one last mark are split from it.
-            mark = w[-1] if w and w[-1] in ".," and w[:-1].isalpha() else ""
-            stem = w[:-1] if mark else w
-            parts[w] = (stem.lower() if stem and max(stem) < "\u0130" else stem, mark)
-        stems = list({stem for stem, _ in parts.values()}.difference(self.known))
-        for i in range(0, len(stems), 4096):
-            part = stems[i:i + 4096]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, np.uint32).tobytes()
-        for w, (stem, mark) in parts.items():
-            self.known[w] = self.known[stem] + self.marks[mark]
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        spelled, letters = [], set()
+        for w in set().union(*texts).difference(known):
+            if w in before:
+                known[w] = before[w]
+                continue
+            # The tokenizer ignores case, and a run of marks after letters is split from them.
+            stem = w.rstrip(MARKS)
+            if stem.isalpha() and len(w) - len(stem) < 4 and max(stem) < "\u0130":
+                stem = stem.lower()
+                if stem not in known:
+                    letters.add(stem)
+                if stem != w:
+                    spelled.append((w, stem, w[len(stem):]))
+            else:
+                known[w] = np.array(self.ids(w), np.uint32).tobytes()
+        self._encode_letters(list(letters))
+        for w, stem, mark in spelled:
+            if mark not in self.marks:
+                self.marks[mark] = np.array(self.ids(mark), np.uint32).tobytes()
+            known[w] = known[stem] + self.marks[mark]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # Only the two commonest kinds of white space part words here; others stay inside and are left to the tokenizer.

@@ -95,7 +95,7 @@ def _check_pieces(pieces, texts, tokenizer, length=2048):
 
 
 def test_packing_round_trip(spark, tokenizer):
-    odd = ["", None, "ΟΔΟΣ Straße É é İstanbul", "a.b, c... don't 12,5 x y\x1cz", "<|endoftext|> q", "word " * 9000, "\n\t", "日本語。テキスト", "UPPER. Lower, mIxEd."]
+    odd = ["", None, "ΟΔΟΣ Straße É é İstanbul", "a.b, c... don't 12,5 x y\x1cz", "<|endoftext|> q", "word " * 9000, "\n\t", "日本語。テキスト", "UPPER. Lower, mIxEd.", "ab### Cd%%% e!! f...... g.) h_ don't. it's, a-b"]
     rng = random.Random(4)
     rows = [(i, t, "en", "s") for i, t in enumerate(odd)]
     rows += [(100 + i, " ".join(make_words(rng, rng.randrange(1, 900))) + ".", "en", "s") for i in range(200)]
