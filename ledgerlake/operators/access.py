@@ -1,11 +1,10 @@
 """Row-level access grants applied to sales lines.
 
-Lines are first aggregated to one row per distinct (subsidiary code,
-customer, item) combination, with their line count and USD sum, so the grant
-match runs over combinations, not lines.  The grants themselves are a small
-lookup (one row per grant), broadcast against the combinations; a line seen
-through several grants counts once because matches are made distinct per
-(user, combination) before summing.
+Lines are first summed per (subsidiary, customer, item).  Of the customers'
+names and the items' types only those that some grant names can matter, so
+these sums collapse to a few classes that every grant treats alike.  Classes
+and grants then meet on equal values, with ``*`` standing for "all"; a class
+seen through several grants counts once per user.
 """
 
 from __future__ import annotations
@@ -14,50 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_text
-from ledgerlake.operators.joins import bounded_broadcast, fits
 
+ALL = "*"
 
-def _grant_list(col: str) -> tuple[Column, Column]:
-    """(is_wildcard, lower-cased trimmed items) of one grant field."""
+
+def _granted(col: str) -> Column:
+    """The lower-cased values that one grant field names, or ``*`` alone."""
     raw = F.col(col)
-    wild = raw.isNull() | (F.lower(F.trim(raw)) == "all")
-    items = F.filter(
-        F.transform(F.split(raw, ","), lambda x: F.lower(F.trim(x))), lambda x: x != ""
-    )
-    return wild, items
+    items = F.filter(F.transform(F.split(raw, ","), lambda x: F.lower(F.trim(x))), lambda x: x != "")
+    return F.when(raw.isNull() | (F.lower(F.trim(raw)) == "all"), F.array(F.lit(ALL))).otherwise(items)
 
 
 def grants(user_rls: DataFrame) -> DataFrame:
-    bu_w, bu_l = _grant_list("authorized_bu_code")
-    cu_w, cu_l = _grant_list("authorized_customer_name")
-    it_w, it_l = _grant_list("authorized_item_type")
-    return user_rls.select(
-        F.lower(F.trim("user_email")).alias("user_email"),
-        bu_w.alias("bu_wild"), bu_l.alias("bu_list"),
-        cu_w.alias("cust_wild"), cu_l.alias("cust_list"),
-        it_w.alias("item_wild"), it_l.alias("item_list"),
-    )
-
+    """One row per user and granted (bu_code, customer_name, item_type)."""
+    rows = user_rls.select(F.lower(F.trim("user_email")).alias("user_email"), *[
+        _granted(f"authorized_{c}").alias(c) for c in ("bu_code", "customer_name", "item_type")])
+    for c in ("bu_code", "customer_name", "item_type"):
+        rows = rows.withColumn(c, F.explode(c))
+    return rows.distinct()
 
-MAX_BROADCAST_GRANTS = 100_000
 
-
-def _match(combos: DataFrame, g: DataFrame, cond: Column) -> DataFrame:
-    """Combinations matched to grants.
-
-    The grant table is a small configuration table: when its size check
-    passes it is broadcast and each combination is tested against every
-    grant.  Otherwise grants naming specific business-unit codes are matched
-    by an equi-join on the code, and only the wildcard-code grants are
-    tested against every combination.
-    """
-    if fits(g, MAX_BROADCAST_GRANTS):
-        return combos.join(F.broadcast(g), cond, "inner")
-    specific = g.where(~F.col("bu_wild")).withColumn("_code", F.explode("bu_list"))
-    by_code = combos.withColumn("_code", F.explode("bu_codes")).join(specific, "_code").where(cond).drop("_code")
-    wild = g.where(F.col("bu_wild"))
-    rest = combos.join(bounded_broadcast(wild, MAX_BROADCAST_GRANTS), cond, "inner")
-    return by_code.unionByName(rest)
+def _named(rows: DataFrame, key: str, value: Column, g: DataFrame, name: str) -> DataFrame:
+    """Per key, the sorted values that some grant names."""
+    values = rows.select(key, value.alias(name)).where(F.col(key).isNotNull() & F.col(name).isNotNull())
+    return values.join(g.select(name).distinct(), name).groupBy(key).agg(F.array_sort(F.collect_set(name)).alias(name))
 
 
 def visible_sales(
@@ -67,40 +46,27 @@ def visible_sales(
     stg_item: DataFrame,
     user_rls: DataFrame,
 ) -> DataFrame:
-    codes = stg_subsidiary.where(F.col("bu_nsid").isNotNull()).groupBy("bu_nsid").agg(
-        F.collect_set(F.lower("bu_code")).alias("bu_codes")
-    )
-    names = stg_customer.where(F.col("customer_nsid").isNotNull() & F.col("customer_name").isNotNull()) \
-        .groupBy("customer_nsid").agg(F.collect_set(F.lower("customer_name")).alias("cust_names"))
-    types = stg_item.where(F.col("item_nsid").isNotNull() & F.col("item_type").isNotNull()) \
-        .groupBy("item_nsid").agg(F.collect_set(F.lower(clean_text("item_type"))).alias("item_types"))
-
-    combos = sales.groupBy("bu_nsid", "customer_nsid", "item_nsid").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount_usd").alias("usd")
-    )
-    combos = (
-        combos.join(bounded_broadcast(codes), "bu_nsid", "left")
-        .join(names, "customer_nsid", "left")
-        .join(types, "item_nsid", "left")
-        .withColumn("combo", F.struct("bu_nsid", "customer_nsid", "item_nsid"))
-    )
     g = grants(user_rls)
-
-    def overlaps(lst: str, attrs: str) -> Column:
-        return F.coalesce(F.arrays_overlap(F.col(lst), F.col(attrs)), F.lit(False))
-
-    cond = (
-        (F.col("bu_wild") | overlaps("bu_list", "bu_codes"))
-        & (F.col("cust_wild") | overlaps("cust_list", "cust_names"))
-        & (F.col("item_wild") | overlaps("item_list", "item_types"))
-    )
-    matched = _match(combos, g, cond).select("user_email", "combo", "lines", "usd")
+    attributes = {
+        "bu_nsid": _named(stg_subsidiary, "bu_nsid", F.lower("bu_code"), g, "bu_code"),
+        "customer_nsid": _named(stg_customer, "customer_nsid", F.lower("customer_name"), g, "customer_name"),
+        "item_nsid": _named(stg_item, "item_nsid", F.lower(clean_text("item_type")), g, "item_type"),
+    }
+    classes = sales.groupBy(*attributes).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_usd").alias("usd"))
+    for key, named in attributes.items():
+        classes = classes.join(named, key, "left")
+    fields = ("bu_code", "customer_name", "item_type")
+    none = F.array().cast("array<string>")
+    classes = classes.groupBy(*[F.coalesce(c, none).alias(c) for c in fields]).agg(F.sum("lines").alias("lines"), F.sum("usd").alias("usd"))
+    seen = classes.select(F.struct(*fields).alias("class"), "lines", "usd", *fields)
+    for c in fields:
+        seen = seen.withColumn(c, F.explode(F.concat(F.array(F.lit(ALL)), c)))
     per_user = (
-        matched.dropDuplicates(["user_email", "combo"])
+        seen.join(g, list(fields)).dropDuplicates(["user_email", "class"])
         .groupBy("user_email")
         .agg(F.sum("lines").alias("visible_lines"), F.sum("usd").alias("visible_usd"))
     )
-    users = g.select("user_email").distinct()
+    users = user_rls.select(F.lower(F.trim("user_email")).alias("user_email")).distinct()
     return users.join(per_user, "user_email", "left").select(
         "user_email",
         F.coalesce(F.col("visible_lines"), F.lit(0)).cast("bigint").alias("visible_lines"),

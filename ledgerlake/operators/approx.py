@@ -41,12 +41,12 @@ def heavy_hitters(current_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Items on at least ``share`` of lines.
 
     Per-item counts are a partial aggregate (combined map-side), one row per
-    item, cached; the line total is summed from them and is the one scalar
+    item, written out once; the line total is summed from them and is the one scalar
     brought to the driver, so the current lines are computed once.  The
     counts reported are exact, which is within any error bound.
     """
     lines = current_lines.where(F.col("item_nsid").isNotNull())
-    per_item = lines.groupBy("item_nsid").agg(F.count(F.lit(1)).cast("bigint").alias("approx_lines")).cache()
+    per_item = lines.groupBy("item_nsid").agg(F.count(F.lit(1)).cast("bigint").alias("approx_lines")).checkpoint()
     total = per_item.agg(F.coalesce(F.sum("approx_lines"), F.lit(0))).first()[0]
     return per_item.where(F.col("approx_lines") >= F.lit(share * total))
 
@@ -135,7 +135,7 @@ def unit_price_outliers(current_lines: DataFrame, min_lines: int = 5, factor: fl
         F.col("foreign_currency").alias("currency"),
         (F.col("foreign_amount").cast("double") / F.col("quantity").cast("double")).alias("unit_price"),
     )
-    lines = lines.persist()  # read three times: sketch, bracket counts, candidates
+    lines = lines.checkpoint()  # read three times: sketch, bracket counts, candidates
     grp = ["item_nsid", "currency"]
     medians = (
         lower_medians(lines.select(*grp, "unit_price"), grp, "unit_price", min_lines)

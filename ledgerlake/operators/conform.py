@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, FractionalType, StringType, TimestampNTZType, TimestampType
 
 from ledgerlake.functions.parse import parse_date
 from ledgerlake.specs import LINEAGE_COLUMNS, ColumnSpec, TableSpec
@@ -53,6 +53,8 @@ def typed_column(src: Column, src_type, col: ColumnSpec, table: str) -> Column:
             return src
         text = F.trim(src) if isinstance(src_type, StringType) else src
         conv = text.try_cast(col.dtype)
+        if col.dtype in ("int", "bigint") and isinstance(src_type, FractionalType):
+            conv = F.when(src == F.floor(src), conv)  # a cast would drop the fraction
     return F.when(
         src.isNotNull() & conv.isNull(),
         _fail(F.concat(F.lit(f"bad {col.dtype} value in {where}: "), _snippet(src))),

@@ -81,14 +81,14 @@ def carry_forward(stg_fx: DataFrame, months: list) -> DataFrame:
 
 
 def rate_jumps(stg_fx: DataFrame, threshold: float = 0.25) -> DataFrame:
-    """Months whose rate moves more than ``threshold`` from the pair's previous rated month."""
+    """Months whose rate moves more than ``threshold`` from the pair's previous rated month; rates of 0 have no change."""
     rates = pair_rates(stg_fx)
     w = Window.partitionBy("original_currency", "target_currency").orderBy("rate_date")
     nonzero = F.when(F.col("avg_rate") != 0, F.struct("rate_date", "avg_rate"))
     prev = F.last(nonzero, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     with_prev = rates.withColumn("_prev", prev)
     change = F.col("avg_rate").cast("double") / F.col("_prev.avg_rate").cast("double") - F.lit(1.0)
-    return with_prev.where(F.col("_prev").isNotNull()).select(
+    return with_prev.where(F.col("_prev").isNotNull() & (F.col("avg_rate") != 0)).select(
         "original_currency",
         "target_currency",
         "rate_date",
@@ -113,7 +113,7 @@ def triangulate(stg_fx: DataFrame, target: str = USD, max_hops: int | None = Non
         F.col("target_currency").alias("dst"),
         "rate_date",
         F.col("avg_rate").cast("double").alias("rate"),
-    ).where(F.col("src") != F.col("dst")).cache()
+    ).where(F.col("src") != F.col("dst")).checkpoint()
     level = edges.where(F.col("dst") == F.lit(target)).select(
         F.col("src").alias("currency"),
         "rate_date",
@@ -143,7 +143,7 @@ def triangulate(stg_fx: DataFrame, target: str = USD, max_hops: int | None = Non
         nxt = cand.groupBy("currency", "rate_date").agg(F.min("c").alias("c")).select(
             "currency", "rate_date", F.col("c.usd_rate").alias("usd_rate"),
             F.lit(hops + 1).alias("hops"), F.col("c.path").alias("path"),
-        ).cache()
+        ).checkpoint()
         if nxt.isEmpty():
             break
         found = found.unionByName(nxt)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
-from ledgerlake.operators.joins import bounded_broadcast
 
 
 def _sorted_join(col: str, sep: str, cast: str | None = None):
@@ -57,8 +56,8 @@ def budget_currency_mismatch(stg_budget: DataFrame, stg_subsidiary: DataFrame) -
         .agg(F.count(F.lit(1)).cast("bigint").alias("budget_rows"))
     )
     return (
-        budget.join(bounded_broadcast(code_currencies), "bu_code")
-        .join(bounded_broadcast(code_pairs), ["bu_code", "bu_currency"], "left_anti")
+        budget.join(code_currencies, "bu_code")
+        .join(code_pairs, ["bu_code", "bu_currency"], "left_anti")
         .select("bu_code", "bu_currency", "budget_rows", "subsidiary_currencies")
     )
 
@@ -96,8 +95,8 @@ def item_dimension(stg_item: DataFrame, stg_category: DataFrame, stg_pattern: Da
         stg_pattern.where(F.col("item_pattern_nsid").isNotNull()), "item_pattern_nsid", ["item_pattern"]
     ).drop("conflict")
     return (
-        dim.join(bounded_broadcast(cats), "item_category_nsid", "left")
-        .join(bounded_broadcast(pats), "item_pattern_nsid", "left")
+        dim.join(cats, "item_category_nsid", "left")
+        .join(pats, "item_pattern_nsid", "left")
         .select("item_nsid", "item_name", "item_code", "item_type", "item_category",
                 "item_sub_category", "item_pattern", "conflict")
     )
@@ -114,7 +113,7 @@ def item_categories(stg_item: DataFrame, stg_category: DataFrame) -> DataFrame:
         stg_category.where(F.col("item_category_nsid").isNotNull()),
         "item_category_nsid", ["item_category", "item_sub_category"],
     ).drop("conflict")
-    return ids.join(bounded_broadcast(cats), "item_category_nsid", "inner").select(
+    return ids.join(cats, "item_category_nsid", "inner").select(
         "item_nsid", "item_category", "item_sub_category"
     )
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_end, month_start
 from ledgerlake.operators.fx import USD, direct_usd_rates
-from ledgerlake.operators.joins import bounded_broadcast
 
 SALES_TYPES = ("invoice", "cash sale", "credit memo")
 OPEN_ORDER_STATUSES = ("pending fulfillment", "partially fulfilled", "pending billing")
@@ -31,7 +30,7 @@ HEADER_COLUMNS = (
 
 def usd_rate_table(stg_fx: DataFrame) -> DataFrame:
     # Bounded by currencies x sheet months, independent of fact volume; checked before broadcasting.
-    return bounded_broadcast(direct_usd_rates(stg_fx))
+    return direct_usd_rates(stg_fx)
 
 
 def with_usd(lines: DataFrame, headers: DataFrame, stg_fx: DataFrame) -> DataFrame:

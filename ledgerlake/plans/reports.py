@@ -17,7 +17,6 @@ from ledgerlake.functions.parse import month_end, month_start
 from ledgerlake.operators import access, approx, fx, history, masterdata, models, profiling, quality, sales
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.functions.text import name_key
-from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.plans import frames
 from ledgerlake.session import scratch_path
 from ledgerlake.specs import (
@@ -232,7 +231,7 @@ def fx_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )
     rates = fx.direct_usd_rates(_stg(spark, folder, FX_AVG_RATE)).select("currency", "rate_date")
-    return needs.join(bounded_broadcast(rates), ["currency", "rate_date"], "left_anti")
+    return needs.join(rates, ["currency", "rate_date"], "left_anti")
 
 
 def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05) -> DataFrame:
@@ -245,7 +244,7 @@ def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05)
     single = subs.groupBy("bu_nsid").agg(
         F.count(F.lit(1)).alias("_n"), F.first("bu_currency").alias("bu_currency")
     ).where((F.col("_n") == 1) & F.col("bu_currency").isNotNull()).drop("_n")
-    usd = fx.triangulate(_stg(spark, folder, FX_AVG_RATE)).select("currency", "rate_date", "usd_rate").cache()
+    usd = fx.triangulate(_stg(spark, folder, FX_AVG_RATE)).select("currency", "rate_date", "usd_rate").checkpoint()
 
     def rate_of(col: str, alias: str) -> DataFrame:
         return usd.select(F.col("currency").alias(col), "rate_date", F.col("usd_rate").alias(alias))
@@ -253,9 +252,9 @@ def bu_rate_deviation(spark: SparkSession, folder: str, tolerance: float = 0.05)
     x = (
         lines.join(hdr.select("transaction_nsid", "bu_nsid", month_end("transaction_date").alias("rate_date")),
                    "transaction_nsid")
-        .join(bounded_broadcast(single), "bu_nsid")
-        .join(bounded_broadcast(rate_of("foreign_currency", "_uf")), ["foreign_currency", "rate_date"], "left")
-        .join(bounded_broadcast(rate_of("bu_currency", "_ub")), ["bu_currency", "rate_date"], "left")
+        .join(single, "bu_nsid")
+        .join(rate_of("foreign_currency", "_uf"), ["foreign_currency", "rate_date"], "left")
+        .join(rate_of("bu_currency", "_ub"), ["bu_currency", "rate_date"], "left")
     )
     uf = F.when(F.col("foreign_currency") == "USD", F.lit(1.0)).otherwise(F.col("_uf"))
     ub = F.when(F.col("bu_currency") == "USD", F.lit(1.0)).otherwise(F.col("_ub"))
@@ -388,7 +387,7 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     codes = _stg(spark, folder, SUBSIDIARY).where(
         F.col("bu_nsid").isNotNull() & F.col("bu_code").isNotNull()
     ).select("bu_nsid", "bu_code").distinct()
-    actual = sales.sales_by_month(_sales(spark, folder)).join(bounded_broadcast(codes), "bu_nsid").groupBy(
+    actual = sales.sales_by_month(_sales(spark, folder)).join(codes, "bu_nsid").groupBy(
         "bu_code", "month"
     ).agg(F.sum("sales_usd").alias("actual_usd"))
     out = budget_m.join(actual, ["bu_code", "month"], "full")
@@ -487,8 +486,8 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORE
     on monthly sales; each forecast row carries the subsidiary's code and
     the latest reforecast budget of that code and month, for comparison.
     """
-    # One row per subsidiary and month; cached because the fit reads it twice.
-    monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull()).cache()
+    # One row per subsidiary and month; written out because the fit reads it twice.
+    monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull()).checkpoint()
     fc = models.forecast(monthly, "bu_nsid", "sales_usd", horizon)
     codes = _stg(spark, folder, SUBSIDIARY).where(F.col("bu_nsid").isNotNull()).groupBy("bu_nsid").agg(
         F.min("bu_code").alias("bu_code")
@@ -513,7 +512,7 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORE
         F.first("budget_version").alias("reforecast_version"),
     )
     return (
-        fc.join(bounded_broadcast(codes), "bu_nsid", "left")
+        fc.join(codes, "bu_nsid", "left")
         .join(reforecast, ["bu_code", "month"], "left")
         .select("bu_nsid", "bu_code", "month", "forecast_usd", "history_months", "trend_per_month",
                 "reforecast_version", "code_reforecast_usd")

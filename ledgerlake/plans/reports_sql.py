@@ -251,7 +251,7 @@ SELECT p.original_currency, p.target_currency, p.rate_date, p.prev_rate_date, p.
        CAST(p.avg_rate AS DOUBLE) / CAST(b.avg_rate AS DOUBLE) - 1 AS change
 FROM p JOIN r b ON b.original_currency = p.original_currency AND b.target_currency = p.target_currency
   AND b.rate_date = p.prev_rate_date
-WHERE abs(CAST(p.avg_rate AS DOUBLE) / CAST(b.avg_rate AS DOUBLE) - 1) > 0.25"""
+WHERE p.avg_rate <> 0 AND abs(CAST(p.avg_rate AS DOUBLE) / CAST(b.avg_rate AS DOUBLE) - 1) > 0.25"""
 
 FX_COVERAGE_BY_MONTH_SQL = WITH_CURRENT + """
 SELECT l.foreign_currency AS currency, last_day(h.transaction_date) AS rate_date, count(*) AS lines

@@ -210,23 +210,32 @@ class Warehouse:
         """
         for name in self.table_names():
             ddl = self._ddl_of(name)
-            if name in AUDIT_TABLES:
-                folder = f"{self.root}/audit/{name}"
-                path = f"{folder}/gen={self._latest_gen(folder) + 1}"
-            elif any(name == s.base for s in self.specs):
-                folder = f"{self.root}/base/{name}"
-                path = f"{folder}/gen={self._latest_gen(folder) + 1}"
-            else:
-                path = f"{self.root}/data/{name}/empty-{uuid.uuid4().hex[:12]}"
+            path = self._new_generation(name) or f"{self.root}/data/{name}/empty-{uuid.uuid4().hex[:12]}"
             self._write_empty(path, ddl)
             self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{path}'")
         self._next_load_id = None
         return self.row_counts()
 
+    def _new_generation(self, name: str) -> str | None:
+        """The next folder of an audit or base table; None for raw tables, whose folders the audit names."""
+        base = {s.base: s.entity for s in self.specs}
+        if name not in AUDIT_TABLES and name not in base:
+            return None
+        folder = f"{self.root}/audit/{name}" if name in AUDIT_TABLES else f"{self.root}/base/{base[name]}"
+        return f"{folder}/gen={self._latest_gen(folder) + 1}"
+
     def drop_all(self) -> DataFrame:
-        """Drop every table of the schema; views stay defined."""
+        """Drop every table of the schema; views stay defined.
+
+        Audit and base tables move to a new, empty generation first, so tables
+        that are created again do not serve the dropped data.
+        """
         for name in self.table_names():
+            path = self._new_generation(name)
+            if path:
+                self._write_empty(path, self._ddl_of(name))
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        self._next_load_id = None
         return self.objects()
 
     def _ddl_of(self, name: str) -> str:

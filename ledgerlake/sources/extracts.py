@@ -35,8 +35,10 @@ def read_extract(
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("columnPruning", False)  # every field is parsed, so a bad line always fails
             .option("multiLine", multiline)
             .option("inferSchema", False)
+            .option("enforceSchema", False)  # parts with another header order fail
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)

@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlake.functions.literal import literal_frame
-from ledgerlake.operators.joins import bounded_broadcast, fits
 
 
 def test_literal_frame_is_a_local_relation(spark):
@@ -17,12 +16,3 @@ def test_literal_frame_is_a_local_relation(spark):
     assert got[0].m[0].k == 7 and got[1].m == [] and got[1].s is None
     assert literal_frame(spark, [], ddl).count() == 0
 
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert fits(small, 10) and not fits(big, 10)
-    hinted = spark.range(1000).join(bounded_broadcast(small, 10), "id")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString() or hinted.count() == 10
-    unhinted = bounded_broadcast(big, 10)
-    assert unhinted.count() == 100
