@@ -31,7 +31,7 @@ LENGTH = 2048
 END_TOKEN = 1
 SENTENCE_CUT, INNER_CUT = 4, 64
 #: A worker remembers the words of its latest texts, up to twice so many.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 MARKS = "!#$%&*+,-./:;=?@^_~)]}"
 #: Windows that are planned together.
 AHEAD = 32
