@@ -3,8 +3,8 @@
 The extracts are change logs: a key can appear in several versions and as
 verbatim repeats.  The current version of a key is the row with the greatest
 modification time.  It is computed as ``max(struct(mod_time, ...))`` per key,
-a hash aggregate with map-side partial aggregation: no sort, no window, and a
-repeated key collapses before the shuffle.  Ties on (key, time) are verbatim
+combined on the map side, so a repeated key collapses before the shuffle and
+no window is needed.  Ties on (key, time) are verbatim
 copies in the extracts; comparing the whole struct still makes the pick
 deterministic if they were not.
 """
