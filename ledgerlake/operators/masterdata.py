@@ -33,6 +33,25 @@ def customer_key_conflicts(stg_customer: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent_values(df: DataFrame, key: str, cols) -> DataFrame:
+    """Per non-NULL key: each column's most frequent non-NULL value, the lowest by code point on a tie.
+
+    Every column is counted in the same pass; a hot key's rows collapse to one
+    count per distinct value before they meet.
+    """
+    cells = df.where(F.col(key).isNotNull()).select(
+        key, F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in cols])).alias("cell")
+    )
+    counts = cells.groupBy(key, "cell").agg(F.count(F.lit(1)).alias("n"))
+
+    def chosen(c):
+        of_column = (F.col("cell.name") == c) & F.col("cell.value").isNotNull()
+        ranked = F.struct((-F.col("n")).alias("rank"), F.col("cell.value").alias("value"))
+        return F.min(F.when(of_column, ranked))["value"].alias(c)
+
+    return counts.groupBy(key).agg(*[chosen(c) for c in cols])
+
+
 def subsidiary_code_conflicts(stg_subsidiary: DataFrame) -> DataFrame:
     by_code = stg_subsidiary.where(F.col("bu_code").isNotNull()).groupBy("bu_code").agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -86,6 +86,15 @@ def _sum_usd(col: str = "amount_usd", alias: str = "sales_usd") -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("decimal(28,2)").alias(alias)
 
 
+def with_budget_usd(budget: DataFrame, stg_fx: DataFrame) -> DataFrame:
+    """Budget rows with budget_usd at their month's average rate; rows without a rate or amount are left out."""
+    rates = usd_rate_table(stg_fx).withColumnRenamed("currency", "bu_currency")
+    rated = budget.withColumn("rate_date", month_end("budget_date")).join(rates, ["bu_currency", "rate_date"], "left")
+    rate = F.when(F.col("bu_currency") == USD, F.lit(1)).otherwise(F.col("usd_rate"))
+    usd = F.round(F.col("sales_amount_bu_currency") * rate, 2)
+    return rated.withColumn("budget_usd", usd).where(F.col("budget_usd").isNotNull())
+
+
 def sales_by_month(sales: DataFrame) -> DataFrame:
     return sales.groupBy("bu_nsid", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerlake.plans import blocks_sql as B
+from ledgerlake.plans import finance_sql as N
 from ledgerlake.plans import reports_sql as R
 
 ORACLE_SQL: dict[str, str] = {
@@ -90,4 +91,11 @@ ORACLE_SQL: dict[str, str] = {
     "customer_name_groups": R.CUSTOMER_NAME_GROUPS_SQL,
     "load_base_tables": B.LOAD_BASE_TABLES_SQL,
     "csv_scan": B.CSV_SCAN_SQL,
+    "customer_master_current": N.CUSTOMER_MASTER_CURRENT_SQL,
+    "missing_item_lines": N.MISSING_ITEM_LINES_SQL,
+    "line_currency_consistency": N.LINE_CURRENCY_CONSISTENCY_SQL,
+    "customer_budget_vs_actual": N.CUSTOMER_BUDGET_VS_ACTUAL_SQL,
+    "receivables_aging": N.RECEIVABLES_AGING_SQL,
+    "sales_fact": N.SALES_FACT_SQL,
+    "closed_period_restatement": N.CLOSED_PERIOD_RESTATEMENT_SQL,
 }

@@ -370,26 +370,25 @@ def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sales.transaction_totals(lines)
 
 
+def actual_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual sales in USD per business-unit code and month."""
+    codes = _stg(spark, folder, SUBSIDIARY).where(
+        F.col("bu_nsid").isNotNull() & F.col("bu_code").isNotNull()
+    ).select("bu_nsid", "bu_code").distinct()
+    monthly = sales.sales_by_month(_sales(spark, folder))
+    return monthly.join(codes, "bu_nsid").groupBy("bu_code", "month").agg(F.sum("sales_usd").alias("actual_usd"))
+
+
 def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Original budget against actual sales in USD per business-unit code and month."""
     budget = _stg(spark, folder, SALES_BUDGET).where(
         (F.lower("budget_version") == "original") & F.col("bu_code").isNotNull() & F.col("budget_date").isNotNull()
     )
-    rates = sales.usd_rate_table(_stg(spark, folder, FX_AVG_RATE)).withColumnRenamed("currency", "bu_currency")
-    b = budget.withColumn("rate_date", month_end("budget_date")).join(rates, ["bu_currency", "rate_date"], "left")
-    rate = F.when(F.col("bu_currency") == "USD", F.lit(1)).otherwise(F.col("usd_rate"))
-    b = b.withColumn("budget_usd", F.round(F.col("sales_amount_bu_currency") * rate, 2)).where(
-        F.col("budget_usd").isNotNull()
-    )
+    b = sales.with_budget_usd(budget, _stg(spark, folder, FX_AVG_RATE))
     budget_m = b.groupBy("bu_code", month_start("budget_date").alias("month")).agg(
         F.sum("budget_usd").alias("budget_usd")
     )
-    codes = _stg(spark, folder, SUBSIDIARY).where(
-        F.col("bu_nsid").isNotNull() & F.col("bu_code").isNotNull()
-    ).select("bu_nsid", "bu_code").distinct()
-    actual = sales.sales_by_month(_sales(spark, folder)).join(codes, "bu_nsid").groupBy(
-        "bu_code", "month"
-    ).agg(F.sum("sales_usd").alias("actual_usd"))
+    actual = actual_by_code(spark, folder)
     out = budget_m.join(actual, ["bu_code", "month"], "full")
     bu = F.coalesce(F.col("budget_usd"), F.lit(0)).cast("decimal(28,2)")
     ac = F.coalesce(F.col("actual_usd"), F.lit(0)).cast("decimal(28,2)")

@@ -228,6 +228,31 @@ USER_RLS = TableSpec(
     staged=False,
 )
 
+# Extracts that reports read as delivered; a full ingestion run does not load them.
+LINE_ENTRY = TableSpec(
+    "line_entry",
+    (
+        _c("transaction_nsid", BIGINT),
+        _c("transaction_line_nsid", BIGINT),
+        _c("line_type", clean=CODE),
+        _c("entry_currency", clean=CODE),
+    ),
+    key=("transaction_nsid", "transaction_line_nsid"),
+)
+
+CUSTOMER_BUDGET = TableSpec(
+    "customer_budget",
+    (
+        _c("customer_nsid", BIGINT),
+        _c("bu_code", clean=CODE),
+        _c("bu_currency", clean=CODE),
+        _c("budget_year", "int"),
+        _c("budget_version", clean=TEXT),
+        _c("budget_date", DATE),
+        _c("sales_amount_bu_currency", "decimal(18,2)"),
+    ),
+)
+
 # Load order of a full ingestion run: extract name order.
 ALL_SPECS: tuple[TableSpec, ...] = tuple(
     sorted(

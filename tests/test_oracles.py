@@ -8,11 +8,12 @@ import pytest
 
 from ledgerlake.compare import diff
 from ledgerlake.oracles import ORACLE_SQL
-from ledgerlake.plans import blocks, jobs, reports
+from ledgerlake.plans import blocks, finance, jobs, reports
 from ledgerlake.streaming import jobs as streams
 
 JOBS = {
     **{n: getattr(reports, n) for n in dir(reports) if n in ORACLE_SQL},
+    **{n: getattr(finance, n) for n in dir(finance) if n in ORACLE_SQL},
     **{n: getattr(jobs, n) for n in dir(jobs) if n in ORACLE_SQL},
     **{n: getattr(streams, n) for n in dir(streams) if n in ORACLE_SQL},
     **{n: getattr(blocks, n) for n in dir(blocks) if n in ORACLE_SQL},
@@ -43,7 +44,9 @@ def test_matches_reference_sql(spark, small, name):
 
 ODD = ["key_profile", "relationship_report", "duplicate_keys", "orphan_rows", "transaction_current",
        "transactionline_current", "sales_by_month_usd", "budget_vs_actual", "item_dimension",
-       "fx_rate_carry_forward", "unit_price_outliers", "exact_duplicate_rows"]
+       "fx_rate_carry_forward", "unit_price_outliers", "exact_duplicate_rows",
+       "customer_master_current", "missing_item_lines", "line_currency_consistency",
+       "customer_budget_vs_actual", "receivables_aging", "sales_fact", "closed_period_restatement"]
 
 
 @pytest.mark.parametrize("name", ODD)
