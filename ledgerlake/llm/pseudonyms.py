@@ -99,15 +99,26 @@ def _address(m: str, p: Callable) -> str | None:
 
 
 def _date(m: str, p: Callable) -> str | None:
+    """Year first, or day first, or else month first.
+
+    Days after the 12th stay after the 12th, so that the new date is read in the same order.
+    """
     d = re.split(r"\D", m)
-    try:
-        day = datetime.date(*map(int, d if len(d[0]) == 4 else d[::-1]))
-    except ValueError:
-        return None
-    if not 0 <= (n := (day - EPOCH).days) < DAYS:
-        return None
-    new = (EPOCH + datetime.timedelta(p("date", DAYS, n))).isoformat().split("-")
-    return _refill(m, "".join(new if len(d[0]) == 4 else new[::-1]))
+    for year, month, day in [(0, 1, 2)] if len(d[0]) == 4 else [(2, 1, 0), (2, 0, 1)]:
+        try:
+            new = datetime.date(int(d[year]), int(d[month]), int(d[day]))
+        except ValueError:
+            continue
+        if not 0 <= (new - EPOCH).days < DAYS:
+            return None
+        late = new.day > 12
+        while True:
+            new = EPOCH + datetime.timedelta(p("date", DAYS, (new - EPOCH).days))
+            if (new.day > 12) == late:
+                break
+        d[year], d[month], d[day] = new.isoformat().split("-")
+        return _refill(m, "".join(d))
+    return None
 
 
 def _account(m: str, p: Callable) -> str | None:
@@ -139,10 +150,29 @@ def _mail(m: str, p: Callable) -> str:
     return "".join(reversed(out)) + "@" + host
 
 
+#: Characters of an account number, spaces not counted, by its country code.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_form() -> str:
+    """Groups of four and a rest, as many as the country has; other countries' accounts take all groups that follow."""
+    forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{{size // 4 - 1}}}" + (f" ?[0-9A-Z]{{{size % 4}}}" if size % 4 else "")
+             for size, codes in ACCOUNT_SIZES.items()]
+    known = "|".join(ACCOUNT_SIZES.values()).replace(" ", "|")
+    forms.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?")
+    return f"(?<![0-9A-Za-z])(?:{'|'.join(forms)})(?![0-9A-Za-z])"
+
+
 #: (kind, form, permutation within the form or None if the value is not valid), the first form that fits and holds counts.
 KINDS = (
     ("secret", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _hex),
-    ("account", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", _account),
+    ("account", _account_form(), _account),
     ("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _address),
     ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.][0-9]{4})(?![0-9])", _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social),

@@ -78,6 +78,27 @@ def test_pseudonyms_keep_the_format_and_can_be_reversed(value, kind):
     assert pseudonyms.pseudonymise(text, pseudonyms.Permutation(b"other"))[0] != new
 
 
+# Made-up accounts with a right remainder, and dates that only month-first order makes real.
+@pytest.mark.parametrize("value,kind", [
+    ("AT61 1904 3002 3457 3201", "account"), ("BE68 5390 0754 7034", "account"), ("ES9121000418450200051332", "account"),
+    ("PL61 1090 1014 0000 0712 1981 2874", "account"), ("SE45 5000 0000 0583 9825 7466", "account"),
+    ("DE89 3704 0044 0532 0130 00", "account"), ("NO93 8601 1117 947", "account"), ("12/31/2024", "date"), ("02.28.1999", "date")])
+@pytest.mark.parametrize("after", [" BIC: X", " 12 EUR", " OK", " IBAN BE68 5390 0754 7034", " 4111 1111 1111 1111"])
+def test_values_are_found_whatever_follows(value, kind, after):
+    for key in (b"k", b"l", b"m"):
+        p = pseudonyms.Permutation(key)
+        new, kinds = pseudonyms.pseudonymise(value + after, p)
+        assert kinds == [kind] + ["account"] * ("IBAN" in after) + ["card"] * ("4111" in after)
+        assert value not in new and len(new) == len(value + after)
+        assert pseudonyms.pseudonymise(new, p, back=True)[0] == value + after
+
+
+def test_a_date_has_one_pseudonym_in_every_order():
+    p = pseudonyms.Permutation(b"k")
+    year, month, day = pseudonyms.pseudonymise("2024-12-31", p)[0].split("-")
+    assert pseudonyms.pseudonymise("12/31/2024 31/12/2024", p)[0] == f"{month}/{day}/{year} {day}/{month}/{year}"
+
+
 def test_invalid_values_and_plain_texts_stay(spark):
     plain = ["4111 1111 1111 1112", "300.1.1.1", "2023-02-30", "version 3.11.2, 50,000 words", "GB83 WEST 1234 5698 7654 32"]
     df = docs(spark, [(i, t, "en", "s") for i, t in enumerate(plain)] + ODD, extra=True)
