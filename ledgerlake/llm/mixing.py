@@ -64,8 +64,9 @@ def mix(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str
     """The mix, one row for each time a document is taken, plus one for each document never taken.
 
     Columns: doc, size, source_size, target, start (the document's place in its
-    source's stream), copy (null if never taken), taken (words of this copy)
-    and slot (the copy's block in the mix; order by slot, start to read it).
+    source's stream), copy (null if never taken), taken (words of this copy),
+    all_taken (words of all its copies) and slot (the copy's block in the mix;
+    order by slot, start to read it).
     """
     spark = docs.sparkSession
     rows = docs.select(packed(docs), F.col(size_col).cast("long").alias("size"), F.col(source_col).alias("source"),
@@ -77,11 +78,15 @@ def mix(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str
 
     placed = running_total(rows, "source_key", "order", "size", "start").join(targets.select("source_key", "source_size", "target"), "source_key")
     target = F.round("target").cast("long")
-    copies = F.when((F.col("size") > 0) & (F.col("start") < target), F.sequence(F.lit(0).cast("long"), F.floor((target - F.col("start") - 1) / F.col("source_size"))))
+    last = F.when((F.col("size") > 0) & (F.col("start") < target), F.floor((target - F.col("start") - 1) / F.col("source_size")))
+    # Only the last copy can cross the target.
+    all_taken = last * F.col("size") + F.least(F.col("size"), target - F.col("start") - last * F.col("source_size"))
+    placed = placed.withColumn("last", last).withColumn("all_taken", F.when(last.isNotNull(), all_taken).otherwise(0))
+    copies = F.when(F.col("last").isNotNull(), F.sequence(F.lit(0).cast("long"), "last"))
     taken = placed.select("*", F.explode_outer(copies).alias("copy")).withColumn("at", F.col("start") + F.col("copy") * F.col("source_size"))
     taken = taken.withColumn("taken", F.when(F.col("copy").isNotNull(), F.least(F.col("size"), target - F.col("at"))).otherwise(0)).withColumn("block", F.floor(F.col("at") / block_words))
     return taken.join(schedule(targets, block_words), ["source_key", "block"], "left").select(
-        "doc", "size", "source_size", "target", "start", "copy", "taken", "slot")
+        "doc", "size", "source_size", "target", "start", "copy", "taken", "all_taken", "slot")
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -101,6 +106,6 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataF
 def source_mix(spark, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = documents(spark, sf_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = mix(docs, "size")
-    return taken.groupBy(F.col("doc.doc_id").alias("doc_id"), F.col("doc.source").alias("source"), "start", "size", "source_size", "target").agg(
-        F.sum("taken").alias("taken")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    # Each document has one row that is its first copy or stands for none.
+    first = mix(docs, "size").where("copy is null or copy = 0")
+    return first.select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", F.col("all_taken").alias("taken"), F.col("doc.source").alias("source"))

@@ -51,6 +51,21 @@ def test_mix_reaches_its_targets(spark):
         assert abs(taken[s] - want[s]) <= 1
 
 
+def test_every_row_has_its_words_in_the_mix_counted_once(spark, tmp_path):
+    # Made-up repeats: rows without words share an id or have none.
+    rows = _sources(random.Random(4)) + ODD + [(7000, "", "en", "a")] * 3 + [(None, None, "en", "b"), (None, " ", "en", "b")] + [(7001, "twice here", "en", "a")] * 2
+    df = docs(spark, rows)
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.source_mix(spark, str(tmp_path)).collect()
+    assert sorted(str((r.doc_id, r.source, r.size)) for r in got) == sorted(str((i, s, len((t or "").split()))) for i, t, _, s in rows)
+    per_copy, in_all = defaultdict(int), defaultdict(int)
+    for r in mixing.mix(df.withColumn("n", word_count(df.text)), "n").collect():
+        per_copy[r.doc.source] += r.taken
+    for r in got:
+        in_all[r.source] += r.taken
+    assert per_copy == in_all
+
+
 def test_any_stretch_of_the_mix_holds_the_target_shares(spark):
     targets = spark.createDataFrame([("=a", 100_000.0), ("=b", 300_000.0)], "source_key string, target double")
     slots = sorted((r.slot, r.source_key, r.block) for r in mixing.schedule(targets, 1000).collect())
