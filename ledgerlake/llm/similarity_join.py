@@ -13,9 +13,9 @@ compared in memory; only link counts and one tie per node leave a block.
 Defined results: white space separates words, and case and punctuation count.
 A text of one to four words is a single run of that length.  A text without
 words (null, empty, blank) has no links and is its own class.  Equal texts are
-linked.  Repeated rows count as copies.  Ids should be unique: of rows that
-share an id, one text is compared, and a document without an id is only
-matched with documents of equal n-gram sets.
+linked.  Repeated rows count as copies.  Ids need not be unique and may be
+null: a document is told apart by its id and text together.  The first document
+of a class is the one with the smallest id; those without an id come last.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import documents, has_words, in_small_batches, packed, words
@@ -61,7 +62,7 @@ def _grams(tokens: np.ndarray, n: int) -> np.ndarray:
 
 
 def _signer(n: int, bands: int, rows: int, seed: int):
-    """A function over Arrow batches of (id, token hashes): one signature for each text that has words."""
+    """A function over Arrow batches of (id, text key, token hashes): one signature for each text that has words."""
 
     def sign(batches):
         rng = np.random.default_rng(seed)
@@ -69,7 +70,7 @@ def _signer(n: int, bands: int, rows: int, seed: int):
         add = rng.integers(0, 2**32, bands * rows, dtype=np.uint32)
         mix = rng.integers(1, 2**62, rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            ids, lists = batch.column(0), batch.column(1)
+            ids, texts, lists = batch.columns
             flat, ends = lists.values.to_numpy(zero_copy_only=False).view(np.uint64), lists.offsets.to_numpy()
             sets, sizes, keys, sketches = [], [], [], []
             for start, end in zip(ends[:-1], ends[1:]):
@@ -91,33 +92,33 @@ def _signer(n: int, bands: int, rows: int, seed: int):
                 return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, width), pa.int32()), pa.array(values))
 
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), lists_of(keys, bands), lists_of(sketches, SKETCH_BITS // 64)],
-                names=["id", "gram_set", "n_grams", "keys", "sketch"])
+                [ids, texts, pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), lists_of(keys, bands), lists_of(sketches, SKETCH_BITS // 64)],
+                names=["id", "text_key", "gram_set", "n_grams", "keys", "sketch"])
 
     return sign
 
 
-def _token_hashes(texts: DataFrame) -> DataFrame:
-    return texts.where(has_words(F.col("text"))).select("id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("tokens"))
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(text))
 
 
-def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", n: int = 5,
-                    similarity: float = 0.8, recall: float = 0.999, rows: int = 8, seed: int = 7) -> DataFrame:
-    """One row per document: id, class_id and n_links.
+def _token_hashes(texts: DataFrame, *columns: str) -> DataFrame:
+    return texts.where(has_words(F.col("text"))).select(*columns, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("tokens"))
 
-    class_id is the smallest id among the documents connected by links, n_links
-    the number of other documents that are similar enough to this one.
-    """
-    spark = docs.sparkSession
+
+def _classified(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", n: int = 5,
+                similarity: float = 0.8, recall: float = 0.999, rows: int = 8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """The documents that have words (id, gram_set), and each n-gram set with its first document, that of its class, and n_links."""
     bands = max(band_count(similarity, recall, rows), math.ceil(SKETCH_BITS / rows))
-    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = _stored(_token_hashes(texts).mapInArrow(
-        _signer(n, bands, rows, seed), "id long, gram_set binary, n_grams int, keys array<long>, sketch array<long>"), "signatures")
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", _text_key(F.col("text")))
+    signed = _stored(_token_hashes(texts, "id", "text_key").mapInArrow(
+        _signer(n, bands, rows, seed), "id long, text_key binary, gram_set binary, n_grams int, keys array<long>, sketch array<long>"), "signatures")
 
-    # One node for each distinct n-gram set; its id is that of its first document.
+    # One node for each distinct n-gram set, numbered as it is stored; its text is that of its first document.
     nodes = _stored(signed.groupBy("gram_set").agg(
-        F.coalesce(F.min("id"), F.xxhash64("gram_set")).alias("node"), F.count("*").alias("copies"),
-        F.first("n_grams").alias("n_grams"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "nodes")
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"), F.count("*").alias("copies"),
+        F.first("n_grams").alias("n_grams"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")).withColumn(
+        "node", F.monotonically_increasing_id()), "nodes")
 
     clusters = components(_candidates(nodes, similarity), "x", "y").toDF("node", "cluster")
     verified = _stored(_verified(clusters, nodes, texts, n, similarity), "links")
@@ -125,11 +126,25 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     # A cluster of one block is settled there; ties from several blocks are joined up.
     spread = components(verified.where("not settled"), "node", "root").toDF("node", "root")
     roots = verified.where("settled").select("node", "root").union(spread)
+    heads = roots.join(nodes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("head"))
+    heads = roots.join(heads, "root").select("node", "head")
+
+    found = nodes.select("gram_set", "node", "copies", "first").join(heads, "node", "left").join(linked, "node", "left").select(
+        "gram_set", "first", F.coalesce("head", "first").alias("head"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    return signed.select("id", "gram_set"), found
 
-    found = nodes.select("gram_set", "node", "copies").join(roots, "node", "left").join(linked, "node", "left").select(
-        "gram_set", F.coalesce("root", "node").alias("class_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
-    with_words = signed.select("id", "gram_set").join(found, "gram_set").select("id", "class_id", "n_links")
-    wordless = texts.where(~has_words(F.col("text"))).select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+
+def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
+    """One row per document: id, class_id and n_links.
+
+    class_id is the smallest id among the documents connected by links, or a
+    hash if none of them has an id; n_links is the number of other documents
+    that are similar enough to this one.
+    """
+    signed, found = _classified(docs, text_col, id_col, **options)
+    class_id = F.coalesce("head.id", F.xxhash64("head.text_key")).alias("class_id")
+    with_words = signed.join(found.select("gram_set", class_id, "n_links"), "gram_set").select("id", "class_id", "n_links")
+    wordless = docs.where(~has_words(F.col(text_col))).select(F.col(id_col).alias("id"), F.col(id_col).alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return with_words.union(wordless).withColumnRenamed("id", id_col)
 
 
@@ -199,14 +214,16 @@ def _comparer(n: int, similarity: float):
 
 def _verified(clusters: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, similarity: float) -> DataFrame:
     """(node, linked, root, settled) for each node and block that it took part in."""
-    members = clusters.join(nodes.select("node", "n_grams", "copies"), "node")
+    members = clusters.join(nodes.select("node", "n_grams", "copies", "first"), "node")
     sizes = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     members = _stored(members.join(sizes, "cluster"), "clusters")
     bins = members.count() // BLOCK_NODES + 1
-    # Repeated ids are possible in odd tables; one text stands for each id.
-    rows = _token_hashes(texts.join(members.select(F.col("node").alias("id")), "id", "left_semi")).groupBy("id").agg(F.first("tokens").alias("tokens"))
-    rows = rows.join(members, F.col("id") == F.col("node")).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # A row can be repeated; one stands for the node.
+    first = members.select("node", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    rows = texts.join(first, (F.col("text_key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id")))
+    rows = _token_hashes(rows, "node").groupBy("node").agg(F.first("tokens").alias("tokens"))
+    rows = rows.join(members.drop("first"), "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     alone = F.col("blocks") == 1
     rows = rows.select("node", "cluster", "copies", "tokens", "block", F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("bin"),
                        F.explode(F.when(alone, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("other"))
@@ -217,12 +234,15 @@ def _verified(clusters: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, s
 def without_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each class of near duplicates: the one with the smallest id.
 
-    Documents with a null id are kept.
+    Of rows that share both id and text, one stays.  Documents without words are kept.
     """
-    classes = near_duplicates(docs, text_col, id_col, **options)
-    dropped = classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("gone")).distinct()
-    rows = docs.select(packed(docs), F.col(id_col).alias("id"))
-    return rows.join(dropped, F.col("id") == F.col("gone"), "left_anti").select("doc.*")
+    _, found = _classified(docs, text_col, id_col, **options)
+    no_id, same = F.lit(-(2**63)), ["id", "text_key"]
+    stays = found.where("first = head").select(F.coalesce("head.id", no_id).alias("id"), F.col("head.text_key").alias("text_key"))
+    text = F.col(text_col)
+    rows = docs.where(has_words(text)).select(packed(docs), F.coalesce(F.col(id_col), no_id).alias("id"), _text_key(text).alias("text_key"))
+    kept = rows.join(stays, same).withColumn("_n", F.row_number().over(W.partitionBy(*same).orderBy("id")))
+    return kept.where("_n = 1").select("doc.*").union(docs.where(~has_words(text)))
 
 
 def near_duplicate_classes(spark, sf_dir: str) -> DataFrame:

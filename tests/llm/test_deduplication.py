@@ -88,6 +88,20 @@ def test_one_document_of_each_near_group_stays(spark):
     assert similarity_join.without_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_copies_are_told_apart_by_text_not_by_id_alone(spark):
+    # Made-up clashes: different texts share id 5, and two near copies have no id.
+    rng = random.Random(12)
+    a, b, c, alone = (" ".join(make_words(rng, 200, 5000)) for _ in range(4))
+    rows = [(1, a), (5, a + " end"), (5, alone), (7, b), (None, b + " end"), (None, c), (None, c + " end")]
+    df = docs(spark, [(i, t, "en", "s") for i, t in rows])
+    kept = [r.text for r in similarity_join.without_near_duplicates(df).collect()]
+    assert len(kept) == 4 and {a, alone, b} <= set(kept) and (c in kept) != (c + " end" in kept)
+    got = similarity_join.near_duplicates(df).collect()
+    assert sorted(r.n_links for r in got) == [0, 1, 1, 1, 1, 1, 1]
+    assert sorted(r.class_id for r in got if r.doc_id is not None) == [1, 1, 5, 7]
+    assert sum(r.class_id == 7 for r in got) == 2
+
+
 @pytest.mark.parametrize("length", [1, 300])
 def test_components_of_a_long_chain(spark, length):
     links = spark.range(length).selectExpr("id AS a", "id + 1 AS b")
