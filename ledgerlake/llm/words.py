@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgerlake.session import scratch_path
+
 ROWS_PER_BATCH = 500
 WHITE_CHARS = " \t\n\x0b\f\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
@@ -45,6 +47,13 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared scratch folder and read back, so that what follows never repeats their work."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def packed(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one struct, so that added columns cannot clash with them."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
