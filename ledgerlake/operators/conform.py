@@ -10,12 +10,15 @@ fails without touching the previous snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, StringType, TimestampNTZType, TimestampType
 
 from ledgerlake.functions.parse import parse_date
-from ledgerlake.specs import LINEAGE_COLUMNS, ColumnSpec, TableSpec
+from ledgerlake.specs import DATE_FORMAT, LINEAGE_COLUMNS, ColumnSpec, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -30,6 +33,21 @@ def _snippet(c: Column) -> Column:
     return F.substring(F.coalesce(c.cast("string"), F.lit("")), 1, 60)
 
 
+def converted(text: Column, col: ColumnSpec) -> Column:
+    """Text of an extract as the column's declared type; null where it does not convert."""
+    if col.is_text:
+        return text
+    return F.try_to_date(F.trim(text), DATE_FORMAT) if col.dtype == "date" else F.trim(text).try_cast(col.dtype)
+
+
+def line_problem(spec: TableSpec, columns: list[str]) -> Column:
+    """Why a line of text columns cannot be loaded: 'bad value', else 'too long', else null."""
+    declared = [(F.col(f"`{src}`"), spec.column(name)) for name, src in ((c.strip().lower(), c) for c in columns) if name in spec.names]
+    bad = reduce(or_, [text.isNotNull() & converted(text, c).isNull() for text, c in declared], F.lit(False))
+    long = reduce(or_, [F.coalesce(F.length(text) > c.length, F.lit(False)) for text, c in declared if c.length], F.lit(False))
+    return F.when(bad, "bad value").when(long, "too long")
+
+
 def typed_column(src: Column, src_type, col: ColumnSpec, table: str) -> Column:
     """Convert one source column to its declared type, failing on bad values."""
     where = f"{table}.{col.name}"

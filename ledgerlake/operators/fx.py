@@ -7,7 +7,7 @@ fact rows against them broadcast the rate side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import is_rate_text
@@ -49,6 +49,29 @@ def rate_gaps(fx_wide: DataFrame) -> DataFrame:
     )
 
 
+def repaired_sheet(fx_wide: DataFrame) -> DataFrame:
+    """The wide sheet with its gaps mended, usable rates unchanged.
+
+    A decimal comma is read as a point; a cell that still holds no rate takes
+    the row's nearest earlier one, if there is any.
+    """
+    months = [c for c, _ in sorted(date_columns(fx_wide), key=lambda m: m[1])]
+
+    def usable(cell: Column) -> Column:
+        pointed = F.replace(cell, F.lit(","), F.lit("."))
+        return F.when(is_rate_text(cell), cell).when(is_rate_text(pointed), pointed)
+
+    rates = F.transform(F.array(*[F.col(f"`{c}`") for c in months]), usable)
+    sheet = fx_wide.withColumn("_rates", rates)
+
+    def mended(c: str) -> Column:
+        # The last rate up to this month.
+        known = F.filter(F.slice("_rates", 1, months.index(c) + 1), lambda r: r.isNotNull())
+        return F.coalesce(F.try_element_at(known, F.lit(-1)), F.col(f"`{c}`")).alias(c)
+
+    return sheet.select(*[mended(c) if c in months else F.col(f"`{c}`") for c in fx_wide.columns])
+
+
 def sheet_months(fx_wide: DataFrame) -> list:
     """Month-end dates of the sheet's month columns, ascending."""
     return sorted({d for _, d in date_columns(fx_wide)})

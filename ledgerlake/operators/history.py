@@ -83,3 +83,30 @@ def customer_order_span(active_headers: DataFrame) -> DataFrame:
             F.count_distinct(month_start("transaction_date")).cast("bigint").alias("active_months"),
         )
     )
+
+
+def runs_after_load(history: DataFrame, rows: DataFrame, keys, load: int) -> DataFrame:
+    """``history`` after the ``load``-th load of a table without modification times held ``rows``.
+
+    The history has a row for each key and unbroken run of loads that hold it
+    with the same values: first_load, and last_load once the run has ended.
+    Only runs still open are compared.  The same load again changes nothing.
+    """
+    values = [c for c in history.columns if c not in (*keys, "first_load", "last_load")]
+    is_open = F.col("last_load").isNull()
+    held = history.where(is_open).select(*keys, F.struct(*values).alias("old"), "first_load")
+    found = rows.select(*keys, F.struct(*values).alias("new"))
+    both = held.join(found, list(keys), "full")
+    old, new = F.col("old"), F.col("new")
+    same = old.isNotNull() & new.isNotNull() & old.eqNullSafe(new)
+    first, last = F.col("first_load"), F.lit(None).cast("int")
+
+    def run(when, value, begins, ends):
+        return F.when(when, F.struct(value.alias("v"), begins.cast("int").alias("first_load"), ends.cast("int").alias("last_load")))
+
+    runs = F.array(
+        run(same, old, first, last),
+        run(~same & old.isNotNull() & (first < load), old, first, F.lit(load - 1)),
+        run(~same & new.isNotNull(), new, F.lit(load), last))
+    after = both.select(*keys, F.explode(F.filter(runs, lambda r: r.isNotNull())).alias("r")).select(*keys, "r.v.*", "r.first_load", "r.last_load")
+    return history.where(~is_open).unionByName(after)

@@ -130,3 +130,21 @@ __all__ = [
     "declared_lengths",
     "union_all",
 ]
+
+
+def column_dictionary(tables: dict) -> DataFrame:
+    """One row per column of each table (frame, declared columns): position, type, declared length, rows and filled rows.
+
+    Every table is read once: all its columns are counted in one aggregate.
+    """
+    parts = []
+    for name, (df, columns) in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c.name)).alias(c.name) for c in columns])
+        described = [
+            F.struct(
+                F.lit(i).alias("position"), F.lit(c.name).alias("column_name"), F.lit(c.dtype).alias("column_type"),
+                F.lit(c.length).cast("int").alias("max_length"), F.col("_rows").alias("row_count"), F.col(c.name).alias("filled_count"))
+            for i, c in enumerate(columns, 1)
+        ]
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*described))))
+    return union_all(parts)

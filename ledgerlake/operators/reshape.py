@@ -1,7 +1,7 @@
 """Wide-to-long reshaping of the monthly FX sheet.
 
 The sheet has one row per currency pair and one text column per month end,
-named ``rate_dd_MM_yyyy``.  Month columns are found from the header at run
+named ``rate_dd_MM_yyyy``, or ``dd/MM/yyyy`` in text files.  Month columns are found from the header at run
 time; every other column except the pair is dropped.  The unpivot is a
 narrow transformation (one generator per row), so it runs inside the scan's
 stage with no shuffle, however many rows the sheet has.
@@ -36,7 +36,7 @@ def date_columns(df: DataFrame, pattern: str = FX_MONTH_PATTERN) -> list[tuple[s
         m = rx.fullmatch(name.strip())
         if not m:
             continue
-        day, month, year = (int(g) for g in m.groups())
+        day, month, year = (int(g) for g in m.groups() if g)
         try:
             out.append((name, dt.date(year, month, day)))
         except ValueError as exc:

@@ -100,7 +100,7 @@ SELECT 'raw_transactionline' AS table_name, count(*) AS row_count, CAST(2 AS BIG
 
 LOAD_BASE_TABLES_SQL = WITH_STAGED + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {'fx_cells' if t == 'fx_avg_rate' else 'erp_' + t}) AS row_count"
-    for t in _STAGED
+    for t in _STAGED + ["user_rls"]
 )
 
 CSV_SCAN_SQL = """

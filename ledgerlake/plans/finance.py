@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_start
 from ledgerlake.operators import entries, masterdata, restatement, sales
+from ledgerlake.operators.staging import stage
 from ledgerlake.plans import frames
+from ledgerlake.plans.ingest import load_extract
 from ledgerlake.plans.reports import actual_by_code
+from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import scratch_path
 from ledgerlake.specs import (
     CUSTOMER,
@@ -179,3 +182,29 @@ def budget_reforecast_vs_forecast(spark: SparkSession, folder: str, start: dt.da
         F.col("latest.budget_usd"), "forecast_usd",
         (F.abs(F.col("latest.budget_usd") - F.col("forecast_usd")) * 2 > F.abs("forecast_usd")).alias("far_from_trend"),
     )
+
+
+def monthly_sales_under_sheet(wh: Warehouse, sheet: str, folder: str) -> DataFrame:
+    """Load an FX sheet in place of the last one and report each month's USD sales under it.
+
+    The result is stored, so it keeps standing when another sheet is loaded.
+    """
+    spark = wh.spark
+    run = wh.begin_run("reload_fx_rates")
+    try:
+        load_extract(wh, FX_AVG_RATE, sheet, run)
+    except Exception as exc:
+        wh.fail_run(run, exc)
+        raise
+    wh.finish_run(run)
+    rates = stage(spark.table(wh.table(FX_AVG_RATE.raw)), FX_AVG_RATE)
+    lines = sales.sales_lines(frames.active_lines(spark, folder), frames.current_transactions(spark, folder), rates)
+    path = scratch_path(spark, "monthly_sales")
+    lines.groupBy("month").agg(F.sum("amount_usd").alias("sales_usd"), F.count("amount_usd").alias("converted")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sheet_correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each month's USD sales under two sheets, and the lines that only the second one converts."""
+    both = before.toDF("month", "before_usd", "_before").join(after.toDF("month", "after_usd", "_after"), "month")
+    return both.select("month", _usd("before_usd"), _usd("after_usd"), (F.col("_after") - F.col("_before")).alias("newly_converted"))

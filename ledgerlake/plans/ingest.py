@@ -22,10 +22,11 @@ from ledgerlake.operators.lineage import with_lineage
 from ledgerlake.plans.frames import typed
 from ledgerlake.plans.warehouse import Run, StagedLoad, Warehouse, utc_now
 from ledgerlake.sources.extracts import read_extract
-from ledgerlake.sources.routing import list_files, table_for_file
+from ledgerlake.sources.routing import list_files, tables_for_files
 from ledgerlake.specs import ALL_SPECS, TableSpec
 
 DEFAULT_PIPELINE = "erp_extract_ingestion"
+FORMATS = ("parquet", "csv")
 LOAD_AUDIT_COLUMNS = ("table_name", "source_file_name", "source_row_count", "loaded_row_count", "status")
 
 
@@ -34,7 +35,7 @@ def prepare_load(
 ) -> tuple[DataFrame, Observation, str]:
     """The lazy load plan of one extract file and its source-row observation."""
     file_name = path.rstrip("/").rsplit("/", 1)[-1]
-    src = read_extract(wh.spark, path)
+    src = read_extract(wh.spark, path, empty_as_null=True)
     if spec.identity is not None:
         src = with_row_position(src)
     obs = Observation(f"source_{uuid.uuid4().hex[:8]}")
@@ -55,13 +56,11 @@ def load_extract(wh: Warehouse, spec: TableSpec, path: str, run: Run) -> int:
     return wh.commit_snapshot(stage_extract(wh, spec, path, run))
 
 
-def routed_files(spark: SparkSession, folder: str, specs=ALL_SPECS, extension: str = "parquet"):
+def routed_files(spark: SparkSession, folder: str, specs=ALL_SPECS, extension: str | tuple[str, ...] = FORMATS):
     """(file name, path, spec) of every loadable file, in file-name order."""
-    out = []
-    for name, path in list_files(spark, folder, extension):
-        s = table_for_file(name, specs)
-        if s is not None:
-            out.append((name, path, s))
+    files = list_files(spark, folder, extension)
+    tables = tables_for_files([name for name, _ in files], specs)
+    out = [(name, path, tables[name]) for name, path in files if tables[name] is not None]
     return sorted(out, key=lambda t: t[0].lower())
 
 
@@ -71,9 +70,9 @@ def ingest(
     pipeline_name: str = DEFAULT_PIPELINE,
     run_id: str | None = None,
     specs=ALL_SPECS,
-    extension: str = "parquet",
+    extension: str | tuple[str, ...] = FORMATS,
 ) -> DataFrame:
-    """Load every routed extract of ``folder``; returns this run's load records."""
+    """Load every routed extract of ``folder``, whatever its format; returns this run's load records."""
     run = wh.begin_run(pipeline_name, run_id)
     current = None
     try:

@@ -10,8 +10,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import quality
+from ledgerlake.operators import profiling, quality
 from ledgerlake.plans.ingest import DEFAULT_PIPELINE, ingest, load_extract
+from ledgerlake.plans.quarantine import load_with_quarantine
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.extracts import extract_path
@@ -127,6 +128,19 @@ def nightly_load_and_check(spark: SparkSession, folder: str, wh: Warehouse | Non
     return spark.read.parquet(f"{results}/relationship_report")
 
 
+def load_text_with_quarantine(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Load a text extract into its raw table, bad lines into quarantine; the number of lines of each outcome."""
+    wh = new_warehouse(spark, f"quarantine_{entity}")
+    run = wh.begin_run(f"load_{entity}")
+    try:
+        found = load_with_quarantine(wh, spec_of(entity), path, run)
+    except Exception as exc:
+        wh.fail_run(run, exc)
+        raise
+    wh.finish_run(run)
+    return found
+
+
 def truncate_all(spark: SparkSession, folder: str) -> DataFrame:
     """After one ingestion with staging views, empty every table; row counts are all 0."""
     wh = new_warehouse(spark, "truncate")
@@ -144,13 +158,27 @@ def drop_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_base_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest, stage, and publish each staging view into its unprefixed base table."""
+    """Ingest, stage, and publish each entity into its unprefixed base table."""
     wh = new_warehouse(spark, "base")
     ingest(wh, folder)
     wh.create_staging_views()
     return wh.publish_base()
 
 
+def base_layer_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every entity into its base table and describe the filled columns: type, declared length, rows, filled rows."""
+    wh = new_warehouse(spark, "dictionary")
+    ingest(wh, folder)
+    wh.create_staging_views()
+    wh.publish_base()
+    return profiling.column_dictionary({s.base: (spark.table(wh.table(s.base)), s.base_columns) for s in wh.specs})
+
+
+def ingest_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a landing folder as the source system fills it: Parquet and text extracts, with or without the erp_ prefix."""
+    return ingest(new_warehouse(spark, "text_folder"), folder)
+
+
 def run_history(wh: Warehouse) -> DataFrame:
     return wh.pipeline_runs()
 

@@ -146,7 +146,7 @@ class Warehouse:
                 fs, p = self._fs(bpath)
                 if not fs.exists(p):
                     self._write_empty(bpath, ddl)
-                self._register(s.base, ddl, bpath)
+                self._register(s.base, s.ddl(with_lineage=s.base_lineage), bpath)
         return self
 
     def _register(self, name: str, ddl: str, path: str) -> None:
@@ -247,7 +247,7 @@ class Warehouse:
 
     def _append(self, name: str, rows: list[tuple]) -> None:
         df = literal_frame(self.spark, rows, AUDIT_TABLES[name])
-        df.write.mode("append").parquet(self._audit_path(name))
+        df.coalesce(1).write.mode("append").parquet(self._audit_path(name))
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def begin_run(self, pipeline_name: str, run_id: str | None = None, now: dt.datetime | None = None) -> Run:
@@ -327,25 +327,31 @@ class Warehouse:
 
     def commit_snapshot(self, staged: StagedLoad, now: dt.datetime | None = None) -> int:
         """Append the load record (the commit), then serve the new folder."""
+        return self.commit_snapshots([staged], now)[0]
+
+    def commit_snapshots(self, loads_staged: list[StagedLoad], now: dt.datetime | None = None) -> list[int]:
+        """Commit several tables together: their records are one file, so either all of them count or none."""
         if self._next_load_id is None:
             loads = self.spark.table(self.table("audit_table_load"))
             self._next_load_id = int(loads.agg(F.coalesce(F.max("table_load_id"), F.lit(0))).first()[0]) + 1
-        next_id = self._next_load_id
+        ids = list(range(self._next_load_id, self._next_load_id + len(loads_staged)))
         self._append("audit_table_load", [(
-            next_id, staged.run.run_id, staged.spec.raw, staged.file_name, staged.source_row_count,
+            i, staged.run.run_id, staged.spec.raw, staged.file_name, staged.source_row_count,
             staged.loaded_row_count, staged.start_time, now or utc_now(), SUCCESS, None, staged.path,
-        )])
-        self._next_load_id = next_id + 1
-        self.spark.sql(f"ALTER TABLE {self.table(staged.spec.raw)} SET LOCATION '{staged.path}'")
-        return next_id
-
-    def publish_base(self, specs=STAGED_SPECS) -> DataFrame:
-        """Replace each base table with the rows of its staging view."""
+        ) for i, staged in zip(ids, loads_staged)])
+        self._next_load_id = ids[-1] + 1
+        for staged in loads_staged:
+            self.spark.sql(f"ALTER TABLE {self.table(staged.spec.raw)} SET LOCATION '{staged.path}'")
+        return ids
+
+    def publish_base(self, specs=None) -> DataFrame:
+        """Replace each base table with the rows of its staging view, or of its raw table where it has no view."""
         names = []
-        for s in specs:
+        for s in specs or self.specs:
             folder = f"{self.root}/base/{s.entity}"
             path = f"{folder}/gen={self._latest_gen(folder) + 1}"
-            self.spark.table(self.table(s.stg)).write.mode("errorifexists").parquet(path)
+            rows = self.spark.table(self.table(s.stg if s.staged else s.raw))
+            rows.select(*[c.name for c in s.base_columns]).write.mode("errorifexists").parquet(path)
             self.spark.sql(f"ALTER TABLE {self.table(s.base)} SET LOCATION '{path}'")
             names.append(s.base)
         return self.row_counts(names)

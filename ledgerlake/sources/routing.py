@@ -1,8 +1,10 @@
 """Routing the files of a landing folder to raw tables.
 
-Only files of the extract format directly inside the folder are listed
-(no recursion, other extensions ignored).  The lower-cased stem of each file
-is looked up among the configured extract names; unknown stems are skipped.
+Only extracts of the given formats directly inside the folder are listed
+(no recursion, other extensions ignored): files, or folders of part files that
+a Spark job wrote under an extract's name.  The lower-cased stem is looked up
+among the configured names; unknown stems are skipped.  A folder names its
+extracts either with the ``erp_`` prefix or, if none has it, by entity alone.
 Listing goes through the Hadoop FileSystem API, so it works the same on a
 local disk and on cluster storage, and zero-byte files are kept.
 """
@@ -26,19 +28,24 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def list_files(spark: SparkSession, folder: str, extension: str = "parquet") -> list[tuple[str, str]]:
-    """(base name, full path) of the files of one extension directly in a folder, by name."""
+def visible(fs, jpath) -> list:
+    """Statuses of what a folder holds, hidden files left out."""
+    return [st for st in fs.listStatus(jpath) if not st.getPath().getName().startswith((".", "_"))]
+
+
+def list_files(spark: SparkSession, folder: str, extension: str | tuple[str, ...] = "parquet") -> list[tuple[str, str]]:
+    """(base name, full path) of the extracts of some extensions directly in a folder, by name."""
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
     out = []
-    suffix = "." + extension.lower()
-    for st in fs.listStatus(jpath):
+    suffixes = tuple("." + e.lower() for e in ([extension] if isinstance(extension, str) else extension))
+    for st in visible(fs, jpath):
         name = st.getPath().getName()
-        if name.startswith((".", "_")) or not name.lower().endswith(suffix):
+        if not name.lower().endswith(suffixes):
             continue
-        # A file of the format, or a dataset folder a Spark job wrote under that name;
-        # other subfolders are not searched.
+        if st.isDirectory() and not any(part.isFile() for part in visible(fs, st.getPath())):
+            continue  # a subfolder that is no extract
         out.append((name, st.getPath().toString()))
     return sorted(out)
 
@@ -51,6 +58,16 @@ def table_for_file(file_name: str, specs: Iterable[TableSpec] = ALL_SPECS) -> Ta
     return None
 
 
+def tables_for_files(file_names: Iterable[str], specs: Iterable[TableSpec] = ALL_SPECS) -> dict[str, TableSpec | None]:
+    """The table each file of one folder loads into, or None."""
+    names = list(file_names)
+    found = {n: table_for_file(n, specs) for n in names}
+    if any(found.values()):
+        return found
+    by_entity = {s.entity: s for s in specs}
+    return {n: by_entity.get(os.path.splitext(n)[0].lower()) for n in names}
+
+
 def route_sources(
     spark: SparkSession,
     folder: str,
@@ -59,10 +76,8 @@ def route_sources(
 ) -> DataFrame:
     """One row per listed file: file_name, table_name (raw_X or NULL), action."""
     specs = tuple(specs)
-    rows = []
-    for name, _path in list_files(spark, folder, extension):
-        s = table_for_file(name, specs)
-        rows.append((name, s.raw if s else None))
+    tables = tables_for_files([name for name, _ in list_files(spark, folder, extension)], specs)
+    rows = [(name, s.raw if s else None) for name, s in tables.items()]
     df = literal_frame(spark, rows, "file_name string, table_name string")
     return df.withColumn(
         "action", F.when(F.col("table_name").isNotNull(), F.lit("load")).otherwise(F.lit("skip"))

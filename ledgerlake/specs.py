@@ -44,6 +44,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     wide_fx: bool = False  # extract is the wide monthly FX sheet
     staged: bool = True  # has a stg_ view
+    base_lineage: bool = False  # its base table keeps the lineage columns
 
     @property
     def extract(self) -> str:
@@ -78,6 +79,10 @@ class TableSpec:
                 return c
         raise KeyError(f"{self.entity} has no column {name}")
 
+    @property
+    def base_columns(self) -> tuple[ColumnSpec, ...]:
+        return self.columns + (lineage_columns() if self.base_lineage else ())
+
     def ddl(self, with_lineage: bool = True) -> str:
         cols = [f"`{c.name}` {c.dtype}" for c in self.columns]
         if with_lineage:
@@ -85,10 +90,27 @@ class TableSpec:
         return ", ".join(cols)
 
 
+def lineage_columns() -> tuple[ColumnSpec, ...]:
+    """The lineage columns with their declared lengths."""
+    lengths = {"source_file_name": 255}
+    return tuple(ColumnSpec(n, t, lengths.get(n)) for n, t in LINEAGE_DDL)
+
+
 def _c(name, dtype="string", length=None, clean=None, generated=False):
     return ColumnSpec(name, dtype, length, clean, generated)
 
 
+@dataclass(frozen=True)
+class KeptSpec(TableSpec):
+    """A table that a job keeps up to date between runs; it has no extract and goes by its own name."""
+
+    staged: bool = False
+
+    @property
+    def raw(self) -> str:
+        return self.entity
+
+
 BIGINT = "bigint"
 DATE = "date"
 TS = "timestamp_ntz"
@@ -214,6 +236,7 @@ DELETED_RECORDS = TableSpec(
         _c("deleted_date", DATE),
     ),
     key=("transaction_nsid",),
+    base_lineage=True,
 )
 
 USER_RLS = TableSpec(
@@ -226,6 +249,26 @@ USER_RLS = TableSpec(
     ),
     key=(),
     staged=False,
+    base_lineage=True,
+)
+
+CURRENT_TRANSACTION = KeptSpec("current_transaction", TRANSACTION.columns, TRANSACTION.key)
+CURRENT_TRANSACTIONLINE = KeptSpec("current_transactionline", TRANSACTIONLINE.columns, TRANSACTIONLINE.key)
+
+ITEM_HISTORY = KeptSpec(
+    "item_history",
+    (
+        _c("item_nsid", BIGINT),
+        _c("item_name"),
+        _c("item_code"),
+        _c("item_type"),
+        _c("item_category"),
+        _c("item_sub_category"),
+        _c("item_pattern"),
+        _c("first_load", "int"),
+        _c("last_load", "int"),
+    ),
+    key=("item_nsid", "first_load"),
 )
 
 # Extracts that reports read as delivered; a full ingestion run does not load them.
@@ -282,10 +325,10 @@ def spec(entity: str) -> TableSpec:
     return SPECS_BY_ENTITY[entity]
 
 
-# FX sheet: identifying columns, the month-column header pattern, and the
-# widths of the currency codes.
+# FX sheet: identifying columns, the month-column header pattern (rate_31_01_2023,
+# or 31/01/2023 in text files), and the widths of the currency codes.
 FX_ID_COLUMNS = ("original_currency", "target_currency")
-FX_MONTH_PATTERN = r"rate_(\d{2})_(\d{2})_(\d{4})"
+FX_MONTH_PATTERN = r"rate_(\d{2})_(\d{2})_(\d{4})|(\d{2})/(\d{2})/(\d{4})"
 FX_CURRENCY_LENGTH = 3
 
 
