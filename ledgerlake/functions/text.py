@@ -48,28 +48,21 @@ def clean_code(col: Column | str) -> Column:
 _WHITE_RUN = r"(?U)\s+"
 
 
-# Case folds that lower-casing alone misses: Unicode full case folding of
-# sharp s, final sigma and the Latin ligatures (character -> folded text).
-FULL_FOLDS = (
-    ("\u00df", "ss"),  # sharp s
-    ("\u1e9e", "ss"),  # capital sharp s
-    ("\u03c2", "\u03c3"),  # final sigma -> sigma
-    ("\ufb00", "ff"),
-    ("\ufb01", "fi"),
-    ("\ufb02", "fl"),
-    ("\ufb03", "ffi"),
-    ("\ufb04", "ffl"),
-    ("\ufb05", "st"),
-    ("\ufb06", "st"),
-)
+# Cherokee is the one script that folds to its capitals.
+_CHEROKEE = (range(0xAB70, 0xABC0), range(0x13A0, 0x13F0)), (range(0x13F8, 0x13FE), range(0x13F0, 0x13F6))
 
 
 def case_fold(col: Column) -> Column:
-    """Lower case plus the multi-letter folds of ``FULL_FOLDS``."""
-    out = F.lower(col)
-    for ch, folded in FULL_FOLDS:
-        out = F.replace(out, F.lit(ch), F.lit(folded))
-    return out
+    """Full Unicode case folding: texts that differ in case alone become equal.
+
+    Upper-casing first spells out ligatures and unites the variants of a
+    letter, such as the two small sigmas, so that lower-casing gives one form.
+    """
+    # Capital sharp s has no other capital form.
+    upper = F.replace(F.upper(col), F.lit("\u1e9e"), F.lit("SS"))
+    lower = F.replace(F.lower(upper), F.lit("\u03c2"), F.lit("\u03c3"))
+    small, capital = ("".join(chr(c) for pair in _CHEROKEE for c in pair[k]) for k in (0, 1))
+    return F.translate(lower, small, capital)
 
 
 def name_key(col: Column | str) -> Column:

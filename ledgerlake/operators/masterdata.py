@@ -158,3 +158,52 @@ def budget_customer_match(budget: DataFrame, customer: DataFrame) -> DataFrame:
         "name_key", "budget_rows", "customer_nsid",
         F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
     )
+
+
+#: Largest edit distance of a suggested name.
+NEAR = 2
+
+
+def near_names(names: DataFrame, masters: DataFrame, most: int = NEAR) -> DataFrame:
+    """Pairs (name_key, master_name_key, distance) within ``most`` edits, for names that are no master name.
+
+    A master name is cut into one piece more than there may be edits, so at
+    least one piece survives unchanged in any name that near, moved by at most
+    as many places.  Names meet on such pieces; the distance is then measured.
+    """
+    names, masters = names.select("name_key").distinct(), masters.select(F.col("name_key").alias("master_name_key")).distinct()
+    unknown = names.join(masters, names["name_key"] == masters["master_name_key"], "left_anti")
+    pieces = most + 1
+
+    def piece(length, i):
+        """Start (from 0) and size of piece ``i`` of a name of this length."""
+        start = F.floor(length * i / pieces).cast("int")
+        return start, F.floor(length * (i + 1) / pieces).cast("int") - start
+
+    def cut(length, text, shifts):
+        out = []
+        for i in range(pieces):
+            start, size = piece(length, i)
+            for shift in shifts:
+                at = start + shift
+                fits = (at >= 0) & (at + size <= F.length(text))
+                out.append(F.when(fits, F.struct(length.cast("int").alias("length"), F.lit(i).alias("i"), F.substring(text, at + 1, size).alias("piece"))))
+        return out
+
+    master, name = F.col("master_name_key"), F.col("name_key")
+    held = masters.select("master_name_key", F.inline(F.array(*cut(F.length(master), master, [0]))))
+    around = range(-most, most + 1)
+    sought = F.array(*[p for d in around for p in cut(F.length(name) + d, name, around)])
+    asked = unknown.select("name_key", F.inline(F.array_distinct(F.filter(sought, lambda p: p.isNotNull() & (p["length"] > 0)))))
+    pairs = asked.join(held, ["length", "i", "piece"]).select("name_key", "master_name_key")
+    distance = F.levenshtein("name_key", "master_name_key", most)
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+
+
+def name_suggestions(budget_keys: DataFrame, customer: DataFrame) -> DataFrame:
+    """For budget names (name_key, one row each) that match no customer, the customers whose names are spelled nearly alike."""
+    keyed = customer.select(name_key("customer_name").alias("name_key"), "customer_nsid").where(F.col("name_key").isNotNull())
+    masters = keyed.groupBy(F.col("name_key").alias("master_name_key")).agg(F.min("customer_nsid").alias("customer_nsid"))
+    rows = budget_keys.groupBy("name_key").agg(F.count(F.lit(1)).alias("budget_rows"))
+    found = near_names(budget_keys.where(F.col("name_key").isNotNull()), keyed)
+    return found.join(masters, "master_name_key").join(rows, "name_key").select("name_key", "master_name_key", "distance", "customer_nsid", "budget_rows")

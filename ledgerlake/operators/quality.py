@@ -196,3 +196,32 @@ def orphan_rows(views: Mapping[str, DataFrame], rules: Iterable[ForeignKey] = FO
             )
         )
     return union_all(parts)
+
+
+def missing_values(views: Mapping[str, DataFrame], fx: DataFrame, rules: Iterable[ForeignKey] = FOREIGN_KEYS, coverages: Iterable[Coverage] = COVERAGES) -> DataFrame:
+    """Every value that a relationship check misses (check_no, missing_key, child_rows); a currency counts as one row."""
+    currencies = [
+        uncovered_values(views[c.child], c.column, fx, c.target, c.exempt_target).select(
+            F.lit(c.check_no).alias("check_no"), F.col("currency").alias("missing_key"), F.lit(1).cast("bigint").alias("child_rows"))
+        for c in coverages
+    ]
+    return union_all([orphan_rows(views, rules), *currencies])
+
+
+def compared_report(before: DataFrame, now: DataFrame, checks: DataFrame) -> DataFrame:
+    """The relationship report from two sets of missing values: its state now, and what came and went since ``before``.
+
+    ``checks`` lists check_no and whether the check names its missing values.
+    """
+    old = before.select("check_no", "missing_key", F.lit(0).cast("bigint").alias("child_rows"), F.lit(True).alias("old"))
+    both = old.unionByName(now.withColumn("old", F.lit(False))).groupBy("check_no", "missing_key").agg(
+        F.sum("child_rows").alias("child_rows"), F.bool_or("old").alias("was"), F.bool_or(~F.col("old")).alias("is"))
+    # Only currencies are named, a short list; keys are merely counted.
+    named = both.join(F.broadcast(checks), "check_no", "right")
+    found = named.groupBy("check_no").agg(
+        F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violation_count"),
+        F.array_join(F.sort_array(F.collect_list(F.when(F.col("named") & F.col("is"), F.col("missing_key")))), ", ").alias("missing"),
+        F.count_if(F.col("is") & ~F.col("was")).alias("new_keys"), F.count_if(F.col("was") & ~F.col("is")).alias("resolved_keys"))
+    return found.select(
+        "check_no", "violation_count", F.when(F.col("violation_count") == 0, "PASS").otherwise("FAIL").alias("status"),
+        F.nullif("missing", F.lit("")).alias("missing_values"), "new_keys", "resolved_keys")

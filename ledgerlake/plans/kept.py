@@ -13,17 +13,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.literal import literal_frame
 from ledgerlake.operators.current import apply_deletions, current_table
 from ledgerlake.operators.history import runs_after_load
 from ledgerlake.operators.lineage import with_lineage
+from ledgerlake.operators.quality import compared_report, missing_values
 from ledgerlake.plans.warehouse import Run, StagedLoad, Warehouse, utc_now
 from ledgerlake.session import scratch_path
-from ledgerlake.specs import CURRENT_TRANSACTION, CURRENT_TRANSACTIONLINE, ITEM_HISTORY, TRANSACTION, TRANSACTIONLINE, TableSpec
+from ledgerlake.specs import (
+    COVERAGES,
+    CURRENT_TRANSACTION,
+    CURRENT_TRANSACTIONLINE,
+    FOREIGN_KEYS,
+    ITEM_HISTORY,
+    MISSING_VALUES,
+    TRANSACTION,
+    TRANSACTIONLINE,
+    TableSpec,
+)
 
 CURRENT = {CURRENT_TRANSACTION: "transaction_last_modified_date", CURRENT_TRANSACTIONLINE: "transaction_line_last_modified_date"}
 
 
-def open_kept(spark: SparkSession, root: str | None = None, specs=(*CURRENT, ITEM_HISTORY)) -> Warehouse:
+def open_kept(spark: SparkSession, root: str | None = None, specs=(*CURRENT, ITEM_HISTORY, MISSING_VALUES)) -> Warehouse:
     """The kept tables under ``root``, as their last commit left them; a new, empty set if no root is given."""
     return Warehouse.open(spark, root or scratch_path(spark, "kept"), f"ll_kept_{uuid.uuid4().hex[:10]}", specs, base=False)
 
@@ -93,3 +105,14 @@ def refresh_item_history(wh: Warehouse, items: DataFrame, load: int) -> DataFram
     history = runs_after_load(snapshot(wh, ITEM_HISTORY), items, ("item_nsid",), load)
     replace_tables(wh, {ITEM_HISTORY: history}, "refresh_item_history")
     return snapshot(wh, ITEM_HISTORY)
+
+
+def refresh_relationships(wh: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
+    """The relationship report of a load's staging views, with the missing values that are new or resolved since the last one.
+
+    What each check misses is kept, so the comparison never reads an earlier load.
+    """
+    before = snapshot(wh, MISSING_VALUES)
+    replace_tables(wh, {MISSING_VALUES: missing_values(views, views["fx_avg_rate"])}, "refresh_relationships")
+    checks = literal_frame(wh.spark, [(r.check_no, False) for r in FOREIGN_KEYS] + [(c.check_no, True) for c in COVERAGES], "check_no int, named boolean")
+    return compared_report(before, snapshot(wh, MISSING_VALUES), checks)

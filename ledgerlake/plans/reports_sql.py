@@ -444,9 +444,22 @@ _WHITE = ("'[\\s\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{202
           "\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0085}}]+'")
 
 
-def _folded(expr: str) -> str:
-    from ledgerlake.functions.text import FULL_FOLDS
+# Case folds of more than one letter, and the final sigma, which lower-casing alone misses (character -> folded text).
+FULL_FOLDS = (
+    ("\u00df", "ss"),  # sharp s
+    ("\u1e9e", "ss"),  # capital sharp s
+    ("\u03c2", "\u03c3"),  # final sigma -> sigma
+    ("\ufb00", "ff"),
+    ("\ufb01", "fi"),
+    ("\ufb02", "fl"),
+    ("\ufb03", "ffi"),
+    ("\ufb04", "ffl"),
+    ("\ufb05", "st"),
+    ("\ufb06", "st"),
+)
 
+
+def _folded(expr: str) -> str:
     for ch, folded in FULL_FOLDS:
         expr = f"replace({expr}, chr({ord(ch)}), {' || '.join(f'chr({ord(x)})' for x in folded)})"
     return expr

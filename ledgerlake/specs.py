@@ -271,6 +271,8 @@ ITEM_HISTORY = KeptSpec(
     key=("item_nsid", "first_load"),
 )
 
+MISSING_VALUES = KeptSpec("missing_values", (_c("check_no", "int"), _c("missing_key"), _c("child_rows", BIGINT)), key=("check_no", "missing_key"))
+
 # Extracts that reports read as delivered; a full ingestion run does not load them.
 LINE_ENTRY = TableSpec(
     "line_entry",
