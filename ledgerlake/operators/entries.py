@@ -43,3 +43,24 @@ def currency_outliers(lines: DataFrame, entries: DataFrame) -> DataFrame:
     return keyed.join(others, ["transaction_nsid", "line_currency"]).select(
         *LINE_KEY, "line_currency", "usual_currency", "same_currency_lines"
     )
+
+
+def double_postings(invoices: DataFrame, lines: DataFrame, days: int = 7) -> DataFrame:
+    """Invoices with the same customer and lines as one dated at most ``days`` earlier.
+
+    ``invoices`` have transaction_nsid, customer_nsid and transaction_date.
+    An invoice's lines are summed up as counts and sums of their hashes, so a
+    long one costs no more than its lines and their order does not matter.
+    """
+    content = [x for c in ("item_nsid", "quantity", "foreign_amount", "foreign_currency") for x in (F.col(c), F.col(c).isNull())]
+    sums = []
+    for seed in (1, 2):
+        h = F.xxhash64(F.lit(seed), *content)
+        sums += [F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(h, 32))]
+    summed = lines.groupBy("transaction_nsid").agg(F.count(F.lit(1)).alias("line_count"), F.array(*sums).alias("_content"))
+    known = invoices.where(F.col("customer_nsid").isNotNull() & F.col("transaction_date").isNotNull()).join(summed, "transaction_nsid")
+    before = F.lag(F.struct("transaction_nsid", "transaction_date")).over(
+        Window.partitionBy("customer_nsid", "line_count", "_content").orderBy("transaction_date", "transaction_nsid"))
+    apart = F.date_diff("transaction_date", "_before.transaction_date")
+    return known.withColumn("_before", before).where(apart <= days).select(
+        "transaction_nsid", F.col("_before.transaction_nsid").alias("repeats_nsid"), apart.alias("days_apart"), "line_count")

@@ -43,18 +43,14 @@ def fit_trend(monthly: DataFrame, key: str, value: str) -> tuple[DataFrame, Data
     seasonal = (
         pts.join(model.select(key, "slope", "intercept"), key)
         .groupBy(key, F.month("month").alias("moy"))
-        .agg(F.avg(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("season"))
+        # One year says little about a season, so the mean is drawn to 0 as if one more year had shown none.
+        .agg((F.sum(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))) / (F.count(F.lit(1)) + 1)).alias("season"))
     )
     return model.select(key, "n", "slope", "intercept", "last_month"), seasonal
 
 
-def forecast(monthly: DataFrame, key: str, value: str, horizon: int = 6,
-             seasonal_min_months: int = 24) -> DataFrame:
-    """The next ``horizon`` months after the latest month of the history, per key.
-
-    The seasonal index is added only for keys with ``seasonal_min_months``
-    of history, so short series are not overfitted.
-    """
+def forecast(monthly: DataFrame, key: str, value: str, horizon: int = 6) -> DataFrame:
+    """The next ``horizon`` months after the latest month of the history, per key: trend plus season."""
     model, seasonal = fit_trend(monthly, key, value)
     last = monthly.agg(F.max("month")).first()[0]  # one scalar: the latest month of history
     origin = F.lit("2000-01-01").cast("date")
@@ -66,7 +62,7 @@ def forecast(monthly: DataFrame, key: str, value: str, horizon: int = 6,
     )
     t = _month_index("month", origin).cast("double")
     out = future.join(seasonal, (future[key] == seasonal[key]) & (F.month(future.month) == seasonal.moy), "left")
-    season = F.when(F.col("n") >= seasonal_min_months, F.coalesce(F.col("season"), F.lit(0.0))).otherwise(F.lit(0.0))
+    season = F.coalesce(F.col("season"), F.lit(0.0))
     return out.select(
         future[key].alias(key), future.month.alias("month"),
         F.round(F.col("intercept") + F.col("slope") * t + season, 2).alias("forecast_usd"),
@@ -108,8 +104,11 @@ def transaction_features(headers: DataFrame, lines: DataFrame, items: DataFrame)
     )
 
 
-def anomaly_scores(features: DataFrame, train_before, min_group: int = 20) -> DataFrame:
-    """Robust z-scores against history, per (type, currency) with a per-type fallback.
+def anomaly_scores(features: DataFrame, train_before, prior: int = 20) -> DataFrame:
+    """Robust z-scores against history, per (type, currency).
+
+    A group's figures are averaged with those of its type, which weigh as much
+    as ``prior`` transactions of the group.
 
     Medians and median absolute deviations come from transactions dated
     before ``train_before``; every transaction is scored.  The score is the
@@ -132,11 +131,15 @@ def anomaly_scores(features: DataFrame, train_before, min_group: int = 20) -> Da
     fine = fit(["ttype", "currency"], "_g")
     coarse = fit(["ttype"], "_t")
     x = features.join(fine, ["ttype", "currency"], "left").join(coarse, ["ttype"], "left")
-    use_fine = F.coalesce(F.col("n_g"), F.lit(0)) >= min_group
+    own = F.coalesce(F.col("n_g"), F.lit(0))
     zs = {}
+
+    def blended(name: str):
+        mine = F.coalesce(F.col(f"{name}_g"), F.lit(0.0))
+        return (own * mine + prior * F.col(f"{name}_t")) / (own + prior)
+
     for f, floor in FEATURE_FLOORS.items():
-        med = F.when(use_fine, F.col(f"{f}_med_g")).otherwise(F.col(f"{f}_med_t"))
-        mad = F.when(use_fine, F.col(f"{f}_mad_g")).otherwise(F.col(f"{f}_mad_t"))
+        med, mad = blended(f"{f}_med"), blended(f"{f}_mad")
         zs[f] = (F.col(f) - med) / F.greatest(F.lit(1.4826) * mad, F.lit(floor))
     scored = x.select(
         "transaction_nsid", "ttype", "currency",

@@ -221,3 +221,26 @@ def open_order_backlog(active_headers: DataFrame, lines_usd: DataFrame) -> DataF
             _sum_usd("value", "backlog_usd"),
         )
     )
+
+
+def growth_at_constant_rates(sales: DataFrame, stg_fx: DataFrame, months: list) -> DataFrame:
+    """Each subsidiary's change of monthly sales from the year before, split into growth and the effect of FX rates.
+
+    Growth is measured at the rates of the same month one year earlier; a line
+    without such a rate keeps its own.  ``months`` are the FX sheet's month
+    ends: the first one with a year before it in the sheet begins the report.
+    """
+    a_year_on = F.last_day(F.add_months("rate_date", 12))
+    earlier = usd_rate_table(stg_fx).select(F.col("currency").alias("foreign_currency"), a_year_on.alias("rate_date"), F.col("usd_rate").alias("_rate"))
+    at_earlier = F.round(F.col("foreign_amount") * F.col("_rate"), 2)
+    lines = sales.join(earlier, ["foreign_currency", "rate_date"], "left").withColumn(
+        "_constant", F.when(F.col("amount_usd").isNotNull(), F.coalesce(F.when(F.col("foreign_currency") != USD, at_earlier), F.col("amount_usd"))))
+    monthly = lines.groupBy("bu_nsid", "month").agg(_sum_usd(), _sum_usd("_constant", "constant_usd"))
+    none = F.lit(0).cast("decimal(28,2)")
+    now = monthly.select("bu_nsid", "month", none.alias("prior_usd"), "sales_usd", "constant_usd")
+    before = monthly.select("bu_nsid", F.add_months("month", 12).alias("month"), F.col("sales_usd").alias("prior_usd"), none.alias("sales_usd"), none.alias("constant_usd"))
+    both = now.union(before).groupBy("bu_nsid", "month").agg(*[_sum_usd(c, c) for c in ("prior_usd", "sales_usd", "constant_usd")])
+    first, last = F.add_months(month_start(F.lit(min(months))), 12), F.lit(max(months))
+    return both.where(F.col("month").between(first, last)).select(
+        "*", (F.col("constant_usd") - F.col("prior_usd")).cast("decimal(28,2)").alias("growth_usd"),
+        (F.col("sales_usd") - F.col("constant_usd")).cast("decimal(28,2)").alias("rate_effect_usd"))

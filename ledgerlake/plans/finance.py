@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import month_start
-from ledgerlake.operators import entries, masterdata, restatement, sales
+from ledgerlake.operators import entries, fx, masterdata, restatement, sales
 from ledgerlake.operators.staging import stage
 from ledgerlake.plans import frames
 from ledgerlake.plans.ingest import load_extract
@@ -208,3 +208,9 @@ def sheet_correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each month's USD sales under two sheets, and the lines that only the second one converts."""
     both = before.toDF("month", "before_usd", "_before").join(after.toDF("month", "after_usd", "_after"), "month")
     return both.select("month", _usd("before_usd"), _usd("after_usd"), (F.col("_after") - F.col("_before")).alias("newly_converted"))
+
+
+def sales_growth_constant_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change of each subsidiary's monthly USD sales: real growth and the effect of FX rates."""
+    months = fx.sheet_months(frames.extract(spark, folder, FX_AVG_RATE))
+    return sales.growth_at_constant_rates(_sales(spark, folder), frames.staged(spark, folder, FX_AVG_RATE), months)

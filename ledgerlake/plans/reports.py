@@ -479,15 +479,14 @@ ANOMALY_HISTORY_GAP_DAYS = 90
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """USD sales forecast per subsidiary for the months after the history.
+    """USD sales forecast per subsidiary, from the latest reforecast year to ``horizon`` months after the last sales.
 
     A least-squares trend plus a month-of-year index per subsidiary, fitted
-    on monthly sales; each forecast row carries the subsidiary's code and
+    on the monthly sales before that year, so that its budgets can be compared; each forecast row carries the subsidiary's code and
     the latest reforecast budget of that code and month, for comparison.
     """
     # One row per subsidiary and month; written out because the fit reads it twice.
     monthly = sales.sales_by_month(_sales(spark, folder)).where(F.col("bu_nsid").isNotNull()).checkpoint()
-    fc = models.forecast(monthly, "bu_nsid", "sales_usd", horizon)
     codes = _stg(spark, folder, SUBSIDIARY).where(F.col("bu_nsid").isNotNull()).groupBy("bu_nsid").agg(
         F.min("bu_code").alias("bu_code")
     )
@@ -495,12 +494,18 @@ def monthly_sales_forecast(spark: SparkSession, folder: str, horizon: int = FORE
         F.lower("budget_version").startswith("reforecast") & F.col("bu_code").isNotNull()
         & F.col("budget_date").isNotNull()
     )
+    # Two scalars: where the budgets that are compared begin, and the last month of sales.
+    begins = budget.agg(F.trunc(F.max("budget_date"), "year")).first()[0]
+    last = monthly.agg(F.max("month")).first()[0]
+    known = monthly if begins is None else monthly.where(F.col("month") < F.lit(begins))
+    passed = 0 if begins is None or last is None else max(0, (last.year - begins.year) * 12 + last.month - begins.month + 1)
+    fc = models.forecast(known, "bu_nsid", "sales_usd", passed + horizon)
     rates = sales.usd_rate_table(_stg(spark, folder, FX_AVG_RATE)).withColumnRenamed("currency", "bu_currency")
     rate = F.when(F.col("bu_currency") == "USD", F.lit(1)).otherwise(F.col("usd_rate"))
     b = (
         budget.withColumn("rate_date", month_end("budget_date"))
         .join(rates, ["bu_currency", "rate_date"], "left")
-        .select("bu_code", month_start("budget_date").alias("month"), "budget_version",
+        .select("bu_code", month_start("budget_date").alias("month"), F.upper("budget_version").alias("budget_version"),
                 F.round(F.col("sales_amount_bu_currency") * rate, 2).alias("usd"))
     )
     latest = b.groupBy("bu_code", "month").agg(
