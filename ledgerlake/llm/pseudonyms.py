@@ -5,7 +5,8 @@ digit, bank accounts by their remainder, network addresses and
 dates by their ranges.  A keyed Feistel network then permutes each value within
 its own format, so a card number becomes another one with a right check digit
 and a date another real date.  The same value becomes the same pseudonym in
-every document, and whoever holds the key can reverse it.
+every document, and whoever holds the key can reverse it.  Groups of digits right beside
+a number can read as part of another one; there, reversing may pick other groups.
 
 Defined results: a null text stays null; texts without such values, empty ones
 included, come back unchanged.  Rows are handled one by one, so repeated rows
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import secrets
 from collections.abc import Callable
 from hashlib import blake2b
 
@@ -150,6 +152,8 @@ def _mail(m: str, p: Callable) -> str:
     return "".join(reversed(out)) + "@" + host
 
 
+KEY_CONF = "spark.ledgerlake.pseudonymKey"
+
 #: Characters of an account number, spaces not counted, by its country code.
 ACCOUNT_SIZES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -164,6 +168,7 @@ def _account_form() -> str:
     """Groups of four and a rest, as many as the country has; other countries' accounts take all groups that follow."""
     forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{{size // 4 - 1}}}" + (f" ?[0-9A-Z]{{{size % 4}}}" if size % 4 else "")
              for size, codes in ACCOUNT_SIZES.items()]
+    forms = [f"(?i:{'|'.join(forms)})"]
     known = "|".join(ACCOUNT_SIZES.values()).replace(" ", "|")
     forms.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?")
     return f"(?<![0-9A-Za-z])(?:{'|'.join(forms)})(?![0-9A-Za-z])"
@@ -176,12 +181,14 @@ KINDS = (
     ("address", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _address),
     ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[/.][0-9]{2}[/.][0-9]{4})(?![0-9])", _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social),
-    ("card", r"(?<![0-9+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])", _card),
-    ("phone", r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|\+[0-9]{10,15}(?![0-9])", _phone),
+    ("card", r"(?<![0-9+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])", _card),
+    ("phone", r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])|\+[0-9]{10,15}(?![0-9])|\+[0-9]{1,3}(?:[ .-][0-9]{2,8}){2,5}(?![0-9])", _phone),
     ("mail", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
 )
 FORMS = re.compile("|".join(f"(?:{form})" for _, form, _ in KINDS))
 EACH = [(kind, re.compile(form), change) for kind, form, change in KINDS]
+#: What a form that does not hold is left behind by: its first group, as a value may begin with the next.
+GROUP = re.compile(r"[^0-9A-Za-z]*[0-9A-Za-z]+|.")
 #: Every form holds one of these, so other lines are passed over.
 HINT = re.compile(r"[0-9@]")
 
@@ -193,15 +200,26 @@ def pseudonymise(text: str, permutation: Permutation, back: bool = False) -> tup
     def p(kind: str, size: int, value: int) -> int:
         return permutation.apply(kind, size, value, back)
 
-    def change(m: re.Match) -> str:
+    def change(m: re.Match) -> str | None:
         for kind, form, permuted in EACH:
             if form.fullmatch(m.string, m.start(), m.end()) and (new := permuted(m.group(), p)) is not None:
                 found.append(kind)
                 return new
-        return m.group()
+        return None
+
+    def changed(line: str) -> str:
+        out, done, at = [], 0, 0
+        while m := FORMS.search(line, at):
+            new = change(m)
+            if new is None:
+                at = GROUP.match(line, m.start()).end()
+            else:
+                out += [line[done:m.start()], new]
+                done = at = m.end()
+        return "".join(out) + line[done:]
 
     if HINT.search(text):
-        text = "\n".join(FORMS.sub(change, line) if HINT.search(line) else line for line in text.split("\n"))
+        text = "\n".join(changed(line) if HINT.search(line) else line for line in text.split("\n"))
     return text, found
 
 
@@ -217,7 +235,13 @@ def replace_private(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     return in_small_batches(docs).select(packed(docs), replaced(F.col(text_col)).alias("found")).select("doc", "found.*")
 
 
-def private_values_replaced(spark, sf_dir: str, key: bytes = b"change me") -> DataFrame:
+def session_key(spark) -> bytes:
+    """The secret key that the session names in KEY_CONF; a new random one if it names none, which links values within one run only."""
+    named = spark.conf.get(KEY_CONF, None)
+    return named.encode() if named else secrets.token_bytes(32)
+
+
+def private_values_replaced(spark, sf_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data, and how many values were replaced."""
-    found = replace_private(documents(spark, sf_dir, "doc_id", "text"), key)
+    found = replace_private(documents(spark, sf_dir, "doc_id", "text"), session_key(spark))
     return found.select(F.col("doc.doc_id").alias("doc_id"), F.col("new_text").alias("text"), F.size("kinds").cast("long").alias("n_replaced"), "kinds")

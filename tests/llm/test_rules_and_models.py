@@ -93,6 +93,25 @@ def test_values_are_found_whatever_follows(value, kind, after):
         assert pseudonyms.pseudonymise(new, p, back=True)[0] == value + after
 
 
+# Made-up values that stand behind digits and codes which could begin one themselves.
+@pytest.mark.parametrize("value,kind", [
+    ("4111 1111 1111 1111", "card"), ("3782 822463 10005", "card"), ("5500-0000-0000-0004", "card"), ("+44 20 7946 0958", "phone"), ("+49 30 901820 12", "phone"),
+    ("BE68 5390 0754 7034", "account"), ("de89 3704 0044 0532 0130 00", "account"), ("2024-12-31", "date"), ("192.168.1.20", "address"), ("a.b@c.example", "mail")])
+@pytest.mark.parametrize("before", ["REF2024 ", "PO07 ", "2024 ", "No. 12 ", "AT61 1904 ", "0000 0000 0001 "])
+def test_values_are_found_whatever_stands_before(value, kind, before):
+    new, kinds = pseudonyms.pseudonymise(before + value, pseudonyms.Permutation(b"k"))
+    assert kinds == [kind] and value not in new
+    alone = pseudonyms.pseudonymise(value, pseudonyms.Permutation(b"k"))[0]
+    assert new == before + alone
+
+
+def test_the_key_comes_from_the_session(spark):
+    assert pseudonyms.session_key(spark) != pseudonyms.session_key(spark)
+    spark.conf.set(pseudonyms.KEY_CONF, "made-up key for this test")
+    assert pseudonyms.session_key(spark) == b"made-up key for this test"
+    spark.conf.unset(pseudonyms.KEY_CONF)
+
+
 def test_a_date_has_one_pseudonym_in_every_order():
     p = pseudonyms.Permutation(b"k")
     year, month, day = pseudonyms.pseudonymise("2024-12-31", p)[0].split("-")
