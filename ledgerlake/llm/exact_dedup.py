@@ -100,10 +100,10 @@ def without_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "d
     """
     index = build_index(docs, scratch_path(docs.sparkSession, "text-index"), text_col, id_col, capacity)
     # The id is part of the join key, so copies are dealt to many tasks and only the rows that stay meet their entry.
-    no_id = F.lit(-(2**63))
-    rows = docs.select(packed(docs), normalised(F.col(text_col)).alias("_text"), F.coalesce(F.col(id_col), no_id).alias("id")).select(
+    # An id in a struct is never null, so rows without one match as well.
+    rows = docs.select(packed(docs), normalised(F.col(text_col)).alias("_text"), F.struct(F.col(id_col).alias("id")).alias("id")).select(
         "doc", "id", F.xxhash64("_text").alias("key"), F.sha2("_text", 256).alias("text_sha256"))
-    stays = index.select("key", "text_sha256", F.coalesce("keep_id", no_id).alias("id"))
+    stays = index.select("key", "text_sha256", F.struct(F.col("keep_id").alias("id")).alias("id"))
     same = ["key", "text_sha256", "id"]
     kept = rows.join(stays, same).withColumn("_n", F.row_number().over(W.partitionBy(*same).orderBy("id")))
     return kept.where("_n = 1").select("doc.*")
@@ -111,6 +111,11 @@ def without_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "d
 
 def duplicate_texts(spark, sf_dir: str) -> DataFrame:
     """Every document with the document that stays for its text, the size of the group and the text's digest."""
-    found = find_duplicates(documents(spark, sf_dir, "doc_id", "text"))
-    doc_id = F.col("doc.doc_id")
-    return found.select(doc_id.alias("doc_id"), "keep_id", "group_size", doc_id.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return marked(find_duplicates(documents(spark, sf_dir, "doc_id", "text")))
+
+
+def marked(found: DataFrame) -> DataFrame:
+    """One row per document of ``found``, with ``kept``: of rows that share both id and text, one is kept."""
+    rows = found.select("doc.doc_id", "keep_id", "group_size", "text_sha256")
+    place = F.row_number().over(W.partitionBy("doc_id", "text_sha256").orderBy("doc_id"))
+    return rows.select("doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (place == 1)).alias("kept"), "text_sha256")

@@ -107,3 +107,15 @@ def test_components_of_a_long_chain(spark, length):
     links = spark.range(length).selectExpr("id AS a", "id + 1 AS b")
     got = components(links, "a", "b").collect()
     assert len(got) == length + 1 and {r.component for r in got} == {0}
+
+
+def test_one_of_repeated_rows_is_kept(spark):
+    rows = [(2, "a b", "en", "s"), (1, "a  b", "en", "s"), (1, "a\nb", "en", "s"), (3, "c", "en", "s"), (3, "c", "en", "s"), (None, "d", "en", "s"), (None, "d", "en", "s")]
+    found = exact_dedup.marked(exact_dedup.find_duplicates(docs(spark, rows)))
+    assert sorted((r.text_sha256, r.doc_id or 0) for r in found.collect() if r.kept) == sorted(
+        (hashlib.sha256(t.encode()).hexdigest(), i) for i, t in ((1, "a b"), (3, "c"), (0, "d")))
+
+
+def test_ids_may_be_text(spark):
+    rows = spark.createDataFrame([("b", "same"), ("a", "same"), (None, "same"), (None, "other")], "doc_id string, text string")
+    assert {tuple(r) for r in exact_dedup.without_duplicates(rows).collect()} == {(None, "other"), ("a", "same")}
