@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, has_words, in_small_batches, packed, words
+from ledgerlake.llm.words import documents, has_words, in_small_batches, maybe_among, packed, words
 from ledgerlake.operators.graph import components
 from ledgerlake.session import scratch_path
 
@@ -38,6 +38,8 @@ SKETCH_BITS = 256
 PAIRED = 16
 #: Nodes and n-grams of a block, on average.
 BLOCK_NODES, BLOCK_GRAMS = 256, 4_000_000
+#: Tasks that share the members of a class when these look up its first document.
+CLASS_SHARES = 16
 
 
 def band_count(similarity: float, recall: float, rows: int) -> int:
@@ -127,7 +129,10 @@ def _classified(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     spread = components(verified.where("not settled"), "node", "root").toDF("node", "root")
     roots = verified.where("settled").select("node", "root").union(spread)
     heads = roots.join(nodes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("head"))
-    heads = roots.join(heads, "root").select("node", "head")
+    # A class can be very large: its members are dealt to several tasks, each with a copy of its first document.
+    shares = F.sequence(F.lit(0), F.lit(CLASS_SHARES - 1))
+    heads = roots.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(CLASS_SHARES)).cast("int")).join(
+        heads.withColumn("share", F.explode(shares)), ["root", "share"]).select("node", "head")
 
     found = nodes.select("gram_set", "node", "copies", "first").join(heads, "node", "left").join(linked, "node", "left").select(
         "gram_set", "first", F.coalesce("head", "first").alias("head"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
@@ -218,10 +223,13 @@ def _verified(clusters: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, s
     sizes = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     members = _stored(members.join(sizes, "cluster"), "clusters")
-    bins = members.count() // BLOCK_NODES + 1
+    count = members.count()
+    bins = count // BLOCK_NODES + 1
     # A row can be repeated; one stands for the node.
     first = members.select("node", F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"))
-    rows = texts.join(first, (F.col("text_key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id")))
+    # Most documents are in no cluster; their texts are not shuffled.
+    rows = maybe_among(texts, "text_key", first.select(F.col("first_key").alias("text_key")), count)
+    rows = rows.join(first, (F.col("text_key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id")))
     rows = _token_hashes(rows, "node").groupBy("node").agg(F.first("tokens").alias("tokens"))
     rows = rows.join(members.drop("first"), "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     alone = F.col("blocks") == 1

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlake.session import scratch_path
 
 ROWS_PER_BATCH = 500
+#: A filter of keys has 16 bits for each, but no more than this many (32 MB).
+FILTER_BITS = 1 << 28
 WHITE_CHARS = " \t\n\x0b\f\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
 
@@ -54,11 +56,34 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def maybe_among(rows: DataFrame, key: str, keys: DataFrame, count: int) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is among the ``count`` values of that column in ``keys``, and a few others.
+
+    To be used before a join that would shuffle wide rows, most of which find
+    no partner.  A bitmap of hashed keys is broadcast in blocks of 4 KB; with
+    more keys than it has room for, more rows pass, but none is lost.
+    """
+    bits = min(max(1 << 15, 16 * count), FILTER_BITS)
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    blocks = keys.select(block.alias("_block"), bit.alias("_bit")).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.withColumn("_block", block).join(F.broadcast(blocks), "_block").where(held).select(*rows.columns)
+
+
 def packed(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one struct, so that added columns cannot clash with them."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
 
 
+def byte_of_symbol() -> dict[str, int]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def running_total(rows: DataFrame, group: str, order: str, value: str, name: str, ties: tuple = ()) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that come before.
 

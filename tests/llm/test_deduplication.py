@@ -7,6 +7,7 @@ import pytest
 from corpus import ODD, docs, make_words
 
 from ledgerlake.llm import exact_dedup, similarity_join
+from ledgerlake.llm.words import maybe_among
 from ledgerlake.operators.graph import components
 
 
@@ -119,3 +120,13 @@ def test_one_of_repeated_rows_is_kept(spark):
 def test_ids_may_be_text(spark):
     rows = spark.createDataFrame([("b", "same"), ("a", "same"), (None, "same"), (None, "other")], "doc_id string, text string")
     assert {tuple(r) for r in exact_dedup.without_duplicates(rows).collect()} == {(None, "other"), ("a", "same")}
+
+
+def test_filter_of_keys_loses_no_row(spark):
+    rows = spark.range(50_000).selectExpr("cast(id as string) AS key", "id AS number")
+    keys = rows.where("number % 100 = 0").select("key")
+    found = maybe_among(rows, "key", keys, 500)
+    assert found.columns == rows.columns
+    assert found.join(keys, "key", "left_semi").count() == 500
+    assert found.count() < 10_000
+    assert maybe_among(rows, "key", keys.limit(0), 0).count() == 0
