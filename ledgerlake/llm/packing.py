@@ -15,8 +15,12 @@ are packed each.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import deque
+from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,86 +29,88 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, in_small_batches
+from ledgerlake.llm.words import byte_of_symbol, documents, in_small_batches
 
 LENGTH = 2048
 END_TOKEN = 1
 SENTENCE_CUT, INNER_CUT = 4, 64
-#: A worker remembers the words of its latest texts, up to twice so many.
-REMEMBERED = 150_000
-MARKS = "!#$%&*+,-./:;=?@^_~)]}"
+#: A worker that remembers more words than this starts afresh.
+REMEMBERED = 200_000
+#: Printable ASCII, and Latin letters and signs up to U+012F.
+PLAIN = re.compile("[\n!-~\u00a1-\u012f]*")
 #: Windows that are planned together.
 AHEAD = 32
 
 
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Encoder:
     """Token ids of whole texts, looked up word by word.
 
     The tokenizer never joins what white space separates, so the ids of a text
     are those of its words in a row, and each distinct word is encoded once
-    while it is remembered.
+    while it is remembered.  Words of Latin letters and ASCII marks are encoded
+    many at a time from the vocabulary's ranks; others, and those that hold a
+    special token, are left to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
+        import regex
+        import tiktoken
+
+        self.definition = definition
+        spec = json.loads(definition)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # A space stands for the end of a part: no part holds one.
+        symbol = byte_of_symbol()
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                part = token.removesuffix("</w>")
+                ranks[bytes(symbol[c] for c in part) + b" " * (part != token)] = i
+        self.ranked = tiktoken.Encoding("parts", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_feed = ranks[b"\n"]
+        self.numbers, self.tokens = Numbers(), []
+        self.stops = np.array([ranks[x] for x in (b". ", b"! ", b"? ")], np.uint32)
+
+    @cached_property
+    def tokenizer(self):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        #: Tokens that close a word.
-        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-        self.marks = {"": b""}
-        self.stops = np.array(sorted({self.ids(x)[-1] for x in ".!?"}), np.uint32)
-
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_letters(self, words: list[str]) -> None:
-        """Remember words of letters alone; each ends in its only closing token, so many are encoded at a time."""
-        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(e.ids, np.uint32)
-            ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist()
-            data = ids.tobytes()
-            if len(ends) == len(group):
-                self.known.update(zip(group, [data[s:e] for s, e in zip([0, *ends], ends)]))
-            else:
-                self.known.update((w, np.array(self.ids(w), np.uint32).tobytes()) for w in group)
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Remember the words of ``texts``; those not met for long are forgotten."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.before = {}, self.known
-        known, before = self.known, self.before
-        spelled, letters = [], set()
-        for w in set().union(*texts).difference(known):
-            if w in before:
-                known[w] = before[w]
-                continue
-            # The tokenizer ignores case, and a run of marks after letters is split from them.
-            stem = w.rstrip(MARKS)
-            if stem.isalpha() and len(w) - len(stem) < 4 and max(stem) < "\u0130":
-                stem = stem.lower()
-                if stem not in known:
-                    letters.add(stem)
-                if stem != w:
-                    spelled.append((w, stem, w[len(stem):]))
-            else:
-                known[w] = np.array(self.ids(w), np.uint32).tobytes()
-        self._encode_letters(list(letters))
-        for w, stem, mark in spelled:
-            if mark not in self.marks:
-                self.marks[mark] = np.array(self.ids(mark), np.uint32).tobytes()
-            known[w] = known[stem] + self.marks[mark]
+        return Tokenizer.from_str(self.definition)
+
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        ids = self.ranked.encode_to_numpy(self.parts.sub(r"\g<0> ", "\n".join([*words, ""]).lower()), disallowed_special=())
+        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.line_feed) * 4).tolist()
+        return [data[s:e] for s, e in zip([0, *[e + 4 for e in ends]], ends)]
+
+    def _plain(self, text: str) -> bool:
+        return PLAIN.fullmatch(text) is not None and not any(x in text for x in self.special)
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        if self._plain("\n".join(words)):
+            return self._encode_plain(words)
+        plain = [w for w in words if self._plain(w)]
+        found = dict(zip(plain, self._encode_plain(plain)))
+        return [found[w] if w in found else np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes() for w in words]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.numbers) > REMEMBERED:
+            self.numbers, self.tokens = Numbers(), []
         # Only the two commonest kinds of white space part words here; others stay inside and are left to the tokenizer.
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(split)
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, ws)), np.uint32) for ws in split]
+        number = self.numbers.__getitem__
+        numbered = [list(map(number, t.replace("\n", " ").split(" "))) for t in texts]
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.tokens)))[::-1]
+        self.tokens += self._encode_new(new)
+        tokens = self.tokens.__getitem__
+        return [np.frombuffer(b"".join(map(tokens, ws)), np.uint32) for ws in numbered]
 
 
 def cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
@@ -211,8 +217,8 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, text_col: str = "te
     Columns: the id, start (the document's tokens before the piece), length,
     ids (the piece's token ids, 32 bits each, little-endian), doc_tokens,
     sequence_id and offset (the piece's place in its sequence).  The tokenizer
-    must drop white space and never join across it; by default it is
-    word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    must be a lower-casing byte-level BPE with word ends that drops white space;
+    by default it is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     file = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))  # a vocabulary file, a few MB

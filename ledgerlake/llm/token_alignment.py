@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import documents, in_small_batches, stored
+from ledgerlake.llm.words import byte_of_symbol, documents, in_small_batches, stored
 
 #: Texts of more characters are cut; so long is a range, at least.
 RANGE_CHARS = 65_536
@@ -55,13 +55,6 @@ FRAGMENT = "struct<place: long, prefix: binary, closed: struct<n_a: long, n_b: l
 TOKENS = np.dtype([("side", "i4"), ("id", "i4"), ("end", "i8")])
 
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = sorted(set(range(256)) - set(plain))
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokenizers:
     """Both tokenizers with the bytes of their tokens."""
 
@@ -69,7 +62,7 @@ class Tokenizers:
         import sentencepiece
         import tiktoken
 
-        symbol = _byte_of_symbol()
+        symbol = byte_of_symbol()
         spec = json.loads(definition)
         special = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(symbol[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}

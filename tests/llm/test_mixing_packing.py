@@ -1,6 +1,7 @@
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -136,3 +137,17 @@ def test_cuts_are_optimal():
             best[e] = min(best[s] + length - (e - s) + price[e] for s in best if e - s <= length)
         plan = packing.cuts(ends, costs, length)
         assert cost(plan) == best[60] and all(b - a <= length for a, b in zip([0, *plan], plan))
+
+
+def test_word_by_word_encoding_equals_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+    plain, encoder = Tokenizer.from_str(definition), packing.Encoder(definition)
+    monkeypatch.setattr(packing, "REMEMBERED", 500)
+    texts = [f"a{chr(c)}b {chr(c)}{chr(c)}1 {chr(c)}" for c in range(1, 0x600)]
+    texts += ["", "\n\n", "  a  ", "Don't STOP's 12345 ½ <|endoftext|>x Straße a\tb été 漢字 🙂", "same words", "same words"]
+    for k in range(0, len(texts), 50):
+        part = texts[k:k + 50]
+        assert [ids.tolist() for ids in encoder.encode(part)] == [plain.encode(t, add_special_tokens=False).ids for t in part]
+        assert [ids.tolist() for ids in encoder.encode(part)] == [plain.encode(t, add_special_tokens=False).ids for t in part]
