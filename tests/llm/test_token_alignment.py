@@ -10,6 +10,7 @@ from corpus import ODD, docs
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import token_alignment
+from ledgerlake.llm.words import byte_of_symbol
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def libraries():
 def spelled(libraries, text):
     """(id, end) of the tokens of both sides, each byte range by byte range."""
     a, b = libraries
-    symbols = token_alignment._byte_of_symbol()
+    symbols = byte_of_symbol()
     sides = []
     tokens_a = [(i, bytes(symbols[c] for c in a.id_to_token(i))) for i in a.encode(" " + text, add_special_tokens=False).ids]
     tokens_b = [(i, bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()) for i in b.encode(text)]
