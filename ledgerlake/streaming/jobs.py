@@ -22,24 +22,21 @@ from ledgerlake.streaming.changelog import KeyedChangelog
 
 
 def read_extract_stream(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The extract files of one entity in ``folder`` as a stream of staged rows.
+    """The extract of one entity in ``folder`` as a stream of staged rows.
 
-    Files named ``erp_<entity>.parquet``, or that name followed by ``.``, ``_``
+    Extracts named ``erp_<entity>.parquet``, or that name followed by ``.``, ``_``
     or ``-`` and a part label, are picked up as they appear (so the header
-    feed never picks up the line feed); the schema is taken from the files
-    already present.
+    feed never picks up the line feed); each is a file or a folder of part
+    files.  The schema is taken from the files already present.  A micro-batch
+    takes all files that have arrived, or at most ``files_per_batch`` of them.
     """
-    pattern = f"{{{spec.extract}.parquet,{spec.extract}[._-]*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    raw = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-    return stage(conform(raw, spec), spec)
+    extracts = f"{folder.rstrip('/')}/{{{spec.extract}.parquet,{spec.extract}[._-]*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(extracts).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return stage(conform(reader.parquet(extracts), spec), spec)
 
 
 def _run(query_writer, checkpoint: str):
