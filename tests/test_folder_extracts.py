@@ -1,9 +1,10 @@
 """Extracts delivered as folders of part files, read as streams."""
 
 import datetime as dt
+from decimal import Decimal
 
-from ledgerlake.specs import DELETED_RECORDS, TRANSACTION
-from ledgerlake.streaming.jobs import active_transactions_stream
+from ledgerlake.specs import DELETED_RECORDS, TRANSACTION, TRANSACTIONLINE
+from ledgerlake.streaming.jobs import active_transactions_stream, line_changes_by_day
 
 
 def _land(spark, feed, spec, rows, parts=3):
@@ -26,3 +27,16 @@ def test_deletions_and_headers_in_folders(spark, tmp_dir):
     active = active_transactions_stream(spark, f"{tmp_dir}/feed", f"{tmp_dir}/state")
     assert {(r.transaction_nsid, r.transaction_status) for r in active.collect()} == {
         (i, "closed") for i in range(12) if i not in (0, 5)}
+
+
+def _lines():
+    """Two versions of each of ten lines, on two days."""
+    return [{"transaction_nsid": i, "transaction_line_nsid": 1, "foreign_currency": "EUR", "foreign_amount": Decimal(i + d),
+             "transaction_line_last_modified_date": _day(d)} for i in range(10) for d in (0, 1)]
+
+
+def test_line_changes_in_a_folder(spark, tmp_dir):
+    _land(spark, f"{tmp_dir}/feed", TRANSACTIONLINE, _lines())
+    days = line_changes_by_day(spark, f"{tmp_dir}/feed", f"{tmp_dir}/days")
+    assert {tuple(r) for r in days.collect()} == {
+        (_day(0).date(), "EUR", 10, Decimal(45)), (_day(1).date(), "EUR", 10, Decimal(55))}
