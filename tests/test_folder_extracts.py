@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlake.specs import DELETED_RECORDS, TRANSACTION, TRANSACTIONLINE
-from ledgerlake.streaming.jobs import active_transactions_stream, line_changes_by_day
+from ledgerlake.streaming.jobs import active_transactions_stream, line_changes_by_day, upsert_lines
 
 
 def _land(spark, feed, spec, rows, parts=3):
@@ -40,3 +40,10 @@ def test_line_changes_in_a_folder(spark, tmp_dir):
     days = line_changes_by_day(spark, f"{tmp_dir}/feed", f"{tmp_dir}/days")
     assert {tuple(r) for r in days.collect()} == {
         (_day(0).date(), "EUR", 10, Decimal(45)), (_day(1).date(), "EUR", 10, Decimal(55))}
+
+
+def test_line_upsert_from_a_folder(spark, tmp_dir):
+    _land(spark, f"{tmp_dir}/feed", TRANSACTIONLINE, _lines())
+    store = upsert_lines(spark, f"{tmp_dir}/feed", f"{tmp_dir}/table", f"{tmp_dir}/ckpt")
+    assert {(r.transaction_nsid, r.foreign_amount) for r in store.read().collect()} == {(i, Decimal(i + 1)) for i in range(10)}
+    assert store.read().count() == 10
