@@ -1,11 +1,12 @@
-"""Loading extract files as they land in a folder.
+"""Loading extracts as they land in a folder.
 
-The binary-file stream source lists new files (only their paths are read,
-never their contents through the stream); each micro-batch's files are
-loaded one by one exactly as a batch ingestion loads them, each under its
-own run.  The run id is derived from the file path and the micro-batch, and
-a file whose run already committed a load is skipped, so a restart never
-loads a file twice.
+An extract is a file, or a folder of part files that appears complete (written
+elsewhere and renamed, say).  The binary-file stream source lists new files
+(only their paths are read, never their contents through the stream); the
+extracts of a micro-batch are loaded one by one, oldest first, exactly as a
+batch ingestion loads them, each under its own run.  The run id is derived from
+the extract's path and the micro-batch, and an extract whose run already
+committed a load is skipped, so a restart never loads one twice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.ingest import load_extract
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.sources.routing import table_for_file
+from ledgerlake.sources.routing import _fs, table_for_file
 
 PIPELINE = "extract_landing_stream"
 
@@ -27,22 +28,24 @@ def _run_id(batch_id: int, path: str) -> str:
 
 
 def ingest_landing(wh: Warehouse, landing: str, checkpoint: str, extension: str = "parquet") -> None:
-    """Process every file that landed since the last checkpoint, then stop."""
+    """Process every extract that landed since the last checkpoint, then stop."""
     spark: SparkSession = wh.spark
+    fs, folder = _fs(spark, landing)
+    # A part file stands for the extract that lies directly in the landing folder.
+    levels = fs.makeQualified(folder).toString().count("/") + 2
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", f"*.{extension}")
-        .option("recursiveFileLookup", "false")
-        .option("maxFilesPerTrigger", 1)
-        .load(landing)
-        .select("path", "modificationTime")
+        .load(f"{landing.rstrip('/')}/*.{extension}")
+        .select(F.substring_index("path", "/", levels).alias("path"), "modificationTime")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.orderBy("modificationTime", "path").collect():
+        extracts = batch.groupBy("path").agg(F.max("modificationTime").alias("landed"))
+        for row in extracts.orderBy("landed", "path").collect():
             path = row["path"]
-            name = path.rstrip("/").rsplit("/", 1)[-1]
+            name = path.rsplit("/", 1)[-1]
             s = table_for_file(name, wh.specs)
             if s is None:
                 continue

@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerlake.specs import DELETED_RECORDS, TRANSACTION, TRANSACTIONLINE
+from ledgerlake.plans.jobs import new_warehouse
+from ledgerlake.specs import CUSTOMER, DELETED_RECORDS, TRANSACTION, TRANSACTIONLINE
 from ledgerlake.streaming.jobs import active_transactions_stream, line_changes_by_day, upsert_lines
+from ledgerlake.streaming.landing import ingest_landing, landing_summary
 
 
 def _land(spark, feed, spec, rows, parts=3):
@@ -47,3 +49,16 @@ def test_line_upsert_from_a_folder(spark, tmp_dir):
     store = upsert_lines(spark, f"{tmp_dir}/feed", f"{tmp_dir}/table", f"{tmp_dir}/ckpt")
     assert {(r.transaction_nsid, r.foreign_amount) for r in store.read().collect()} == {(i, Decimal(i + 1)) for i in range(10)}
     assert store.read().count() == 10
+
+
+def test_landed_folder_is_loaded_once(spark, tmp_dir):
+    wh = new_warehouse(spark, "folders")
+    landing = f"{tmp_dir}/landing"
+    for loads, n in ((1, 9), (2, 6)):
+        _land(spark, f"{tmp_dir}/{n}", CUSTOMER, [{"customer_nsid": i} for i in range(n)])
+        name = CUSTOMER.extract if loads == 1 else CUSTOMER.extract.upper()
+        spark.read.parquet(f"{tmp_dir}/{n}/{CUSTOMER.extract}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+        for _ in range(2):  # a restart with nothing new loads nothing
+            ingest_landing(wh, landing, f"{tmp_dir}/ckpt")
+        found = {r.table_name: (r.loads, r.row_count) for r in landing_summary(wh).collect()}
+        assert found == {CUSTOMER.raw: (loads, n)}
