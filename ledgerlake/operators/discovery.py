@@ -1,9 +1,10 @@
 """Keys and references found from the values of the tables alone.
 
-Keys are searched level by level over column sets.  One sketch pass per level
-estimates how many value combinations each set has; only sets that come near
-the bar are counted exactly, and only sets below it are extended, so the
-result holds the smallest ones.
+Keys are searched level by level over column sets.  A set whose parts have too
+few values to multiply up to the bar is ruled out without reading rows.  One
+sketch pass per level estimates how many value combinations each other set has;
+only sets that come near the bar are counted exactly, and only sets below it
+are extended, so the result holds the smallest ones.
 
 References come from one pass over all columns' distinct values: each value is
 reduced to the set of columns that hold it, and equal sets are counted.  What
@@ -42,10 +43,19 @@ def minimal_keys(rows: DataFrame, share: float = KEY_SHARE) -> tuple[list[tuple[
     if not total:
         return [], 0
     found: list[tuple[tuple[str, ...], int]] = []
+    most: dict[tuple[str, ...], float] = {}  # combinations that a column set has at most
     level = [(c,) for c in rows.columns]
     while level:
-        sketches = rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_combination(s), SKETCH_BITS)).alias(str(i)) for i, s in enumerate(level)]).first()
-        near = [s for s, n in zip(level, sketches) if n >= share * total * (1 - MARGIN * SKETCH_ERROR)]
+        if len(level[0]) > 1:
+            most |= {s: min(most[s[:i] + s[i + 1:]] * most[s[i:i + 1]] for i in range(len(s))) for s in level}
+        able = [s for s in level if most.get(s, total) >= share * total]
+        near = []
+        if able:
+            # Hashing in a projection of its own is more than twice as fast as inside the sketches.
+            hashed = rows.select(*[_combination(s).alias(str(i)) for i, s in enumerate(able)])
+            sketches = hashed.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS)).alias(c) for c in hashed.columns]).first()
+            near = [s for s, n in zip(able, sketches) if n >= share * total * (1 - MARGIN * SKETCH_ERROR)]
+            most |= {s: max(n, 1) / (1 - MARGIN * SKETCH_ERROR) for s, n in zip(able, sketches)}
         exact = {}
         if near:
             counts = union_all([rows.select(*s).distinct().agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, s in enumerate(near)])

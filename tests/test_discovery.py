@@ -108,3 +108,12 @@ def test_report_shows_new_and_resolved_values(spark):
     got = report(second)
     assert got[3] == (3, "FAIL", None, 1, 1) and got[8] == (1, "FAIL", "EUR", 0, 1)
     assert report(second)[3] == (3, "FAIL", None, 0, 0)
+
+
+def test_sets_with_too_few_values_are_not_sketched(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id % 2 AS a", "id % 2 AS b", "id % 2 AS c", "id div 2 AS x")
+    sketched = []
+    sketch = F.hll_sketch_agg
+    monkeypatch.setattr(F, "hll_sketch_agg", lambda *args: sketched.append(args) or sketch(*args))
+    assert discovery.minimal_keys(rows) == ([((c, "x"), 100) for c in "abc"], 100)
+    assert len(sketched) == 4 + 3  # every column, then only the pairs with x
